@@ -188,10 +188,14 @@ def mark_negation(tokens: Column) -> Column:
         ).otherwise(F.repeat(F.lit("o"), F.length(clause)))
 
     flags = F.split(F.array_join(F.transform(F.split(codes, "c", -1), clause_flags), "o"), "")
-    return F.transform(
-        tokens,
-        lambda t, i: F.when(F.element_at(flags, i + 1) == "M", F.concat(t, F.lit(NEGATION_SUFFIX))).otherwise(t),
+    # Zip first so the lambda reads each row's arrays instead of re-deriving them per token.
+    marked = F.transform(
+        F.arrays_zip(tokens.alias("t"), flags.alias("f")),
+        lambda z: F.when(z.getField("f") == "M", F.concat(z.getField("t"), F.lit(NEGATION_SUFFIX))).otherwise(
+            z.getField("t")
+        ),
     )
+    return F.when(F.size(tokens) > 0, marked).otherwise(tokens)
 
 
 def stopword_array(words: Iterable[str]) -> Column:
@@ -207,15 +211,21 @@ def remove_stopwords(tokens: Column, words: Iterable[str]) -> Column:
 
 
 def ngrams(tokens: Column, n: int) -> Column:
-    """Space-joined runs of exactly ``n`` consecutive tokens; fewer than ``n`` tokens give []."""
+    """Space-joined runs of exactly ``n`` consecutive tokens; fewer than ``n`` tokens give [].
+
+    The n shifted views of the token array are zipped once per row, so the cost
+    is linear in the number of tokens.
+    """
     if n < 1:
         raise ValueError("n must be at least 1")
     if n == 1:
         return tokens
     k = F.size(tokens)
+    width = F.greatest(k - n + 1, F.lit(1))
+    shifted = [F.slice(tokens, j + 1, width).alias(f"s{j}") for j in range(n)]
     windows = F.transform(
-        F.sequence(F.lit(1), k - n + 1),
-        lambda i: F.array_join(F.slice(tokens, i, n), " "),
+        F.arrays_zip(*shifted),
+        lambda z: F.concat_ws(" ", *[z.getField(f"s{j}") for j in range(n)]),
     )
     return F.when(k >= n, windows).otherwise(_empty_string_array())
 

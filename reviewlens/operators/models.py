@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.features import DEFAULT_NUM_FEATURES, DEFAULT_VOCABULARY_SIZE, VocabularyTfidf
+from reviewlens.session import spread
 from reviewlens.operators.stages import (
     MarkupStripper,
     NegationMarker,
@@ -45,7 +46,7 @@ class Chain:
     keep_cols: list[str] = field(default_factory=list)
 
     def prepare(self, df: DataFrame) -> DataFrame:
-        return PipelineModel(stages=list(self.prep)).transform(df) if self.prep else df
+        return PipelineModel(stages=list(self.prep)).transform(spread(df)) if self.prep else df
 
     def fit(self, df: DataFrame, candidate: int = 0) -> PipelineModel:
         """Fit prep and tail on ``df`` with one grid candidate (no tuning)."""
@@ -146,7 +147,7 @@ def class_one_probability(df: DataFrame, probability_col: str = "probability", o
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     """Apply a fitted chain; keep the named input columns plus probability and prediction."""
-    scored = model.transform(df)
+    scored = model.transform(spread(df))
     return class_one_probability(scored).select(*keep, "probability", "prediction")
 
 

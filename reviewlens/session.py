@@ -55,3 +55,16 @@ def new_output_path(spark: SparkSession, name: str) -> str:
 def epoch_seconds() -> int:
     """The run's start time in whole seconds since 1970, used in output names."""
     return int(time.time())
+
+
+def spread(df, min_partitions: int | None = None):
+    """Round-robin ``df`` over at least the cluster's parallelism when it has fewer partitions.
+
+    A small file arrives as one partition, which would run per-row text work in a
+    single task; large inputs already have many partitions and are left alone.
+    """
+    sc = df.sparkSession.sparkContext
+    target = min_partitions or sc.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
