@@ -207,7 +207,7 @@ def _memoised(fn):
     return stem
 
 
-_stem_lower = _memoised(porter_stem)
+_stem_lower = _memoised(lambda token: porter_stem(token.lower()))
 _stem_cased = _memoised(porter_stem_keep_case)
 
 
@@ -234,5 +234,9 @@ def _stem_arrays_keep_case(arrays: pd.Series) -> pd.Series:
 
 
 def stem_tokens(tokens: Column, keep_case: bool = False) -> Column:
-    """Porter-stem every token of an array column (Arrow-batched)."""
+    """Porter-stem every token of an array column (Arrow-batched).
+
+    Without ``keep_case`` the result is the stem of the lower-cased token; with
+    it, the stem takes back the token's letter case position by position.
+    """
     return (_stem_arrays_keep_case if keep_case else _stem_arrays)(tokens)

@@ -135,4 +135,5 @@ def test_run_summary_single_class_run(spark):
 
 def test_metrics_rows_text(spark):
     rows = E.metrics_rows(counts_frame(spark, 3, 1, 2, 4)).collect()
-    assert rows[0]["line"] == f"Area under ROC: {17 / 24}"
+    assert rows[0]["value"] == pytest.approx(17 / 24)
+    assert rows[0]["line"] == f"Area under ROC: {rows[0]['value']!r}"

@@ -21,7 +21,8 @@ def test_hashing_buckets_match_published_examples(spark):
 
 
 def test_hashed_counts_sum_to_token_count(spark, sf001):
-    out = queries.hashing_tf(spark, sf001).join(queries.baseline_tokens(spark, sf001), "id")
+    tokens = queries.baseline_tokens(spark, sf001)
+    out = V.with_sparse_arrays(V.hashed_counts(tokens, "tokens"), "raw_features")
     for r in out.collect():
         assert sum(r["values"]) == len(r["tokens"])
         assert r["indices"] == sorted(set(r["indices"]))

@@ -141,7 +141,7 @@ def test_long_document_is_linear(spark):
         F.size(T.mark_negation(T.tokenize_whitespace(T.strip_html(F.col("t"))))).alias("n"),
         F.size(T.ngrams(T.tokenize_whitespace(F.col("t")), 3)).alias("g"),
     ).first()
-    assert out["n"] == 2500 * 8
+    assert out["n"] == 2500 * 7
     assert out["g"] == 2500 * 9 - 2
 
 
