@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -34,6 +35,18 @@ from reviewlens.operators.stages import (
 )
 
 
+# Rows per partition when fitting: each optimiser pass aggregates one dense
+# gradient (2^20 doubles) per partition, so partitions should carry real work.
+ROWS_PER_FIT_PARTITION = 50_000
+
+
+def fit_partitions(df: DataFrame, rows: int) -> DataFrame:
+    """Coalesce (no shuffle) to about one partition per ``ROWS_PER_FIT_PARTITION`` rows."""
+    current = df.rdd.getNumPartitions()
+    wanted = max(1, min(current, -(-rows // ROWS_PER_FIT_PARTITION)))
+    return df.coalesce(wanted) if wanted < current else df
+
+
 @dataclass
 class Chain:
     """Stateless ``prep`` stages, a learnable ``tail`` pipeline and its candidate grid."""
@@ -49,9 +62,21 @@ class Chain:
         return PipelineModel(stages=list(self.prep)).transform(spread(df)) if self.prep else df
 
     def fit(self, df: DataFrame, candidate: int = 0) -> PipelineModel:
-        """Fit prep and tail on ``df`` with one grid candidate (no tuning)."""
+        """Fit prep and tail on ``df`` with one grid candidate (no tuning).
+
+        The prepared text is persisted while the learning stages make their
+        passes over it, so the text stages run once.
+        """
         prepared = self.prepare(df)
-        return self.assemble(self.tail.fit(prepared, self.grid[candidate]) if self.grid else self.tail.fit(prepared))
+        if self.prep:
+            prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            training = fit_partitions(prepared, prepared.count())
+            fitted = self.tail.fit(training, self.grid[candidate]) if self.grid else self.tail.fit(training)
+        finally:
+            if self.prep:
+                prepared.unpersist()
+        return self.assemble(fitted)
 
     def assemble(self, fitted_tail: PipelineModel) -> PipelineModel:
         return PipelineModel(stages=[*self.prep, *fitted_tail.stages])
@@ -151,6 +176,15 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     return class_one_probability(scored).select(*keep, "probability", "prediction")
 
 
+def _usable_embedding(d: int):
+    return (
+        F.col("label").isNotNull()
+        & F.col("embedding").isNotNull()
+        & (F.size("embedding") == d)
+        & ~F.exists("embedding", lambda x: x.isNull())
+    )
+
+
 def embedding_features(embeddings: DataFrame, min_positive_label: int = 5) -> tuple[DataFrame, int]:
     """Usable rows of an embedding table as (vec_id, features, label) and the feature count.
 
@@ -163,12 +197,7 @@ def embedding_features(embeddings: DataFrame, min_positive_label: int = 5) -> tu
         .orderBy(F.desc("count"), F.desc("d")).first()
     )
     d = int(length_row["d"]) if length_row else 0
-    usable = embeddings.where(
-        F.col("label").isNotNull()
-        & F.col("embedding").isNotNull()
-        & (F.size("embedding") == d)
-        & ~F.exists("embedding", lambda x: x.isNull())
-    ).select(
+    usable = embeddings.where(_usable_embedding(d)).select(
         "vec_id",
         array_to_vector(F.col("embedding").cast("array<double>")).alias("features"),
         F.when(F.col("label") >= min_positive_label, 1.0).otherwise(0.0).alias("label"),
@@ -176,6 +205,15 @@ def embedding_features(embeddings: DataFrame, min_positive_label: int = 5) -> tu
     return usable, d
 
 
+def predict_embeddings(embeddings: DataFrame, model, d: int) -> DataFrame:
+    """``vec_id, prediction`` for every embedding row; null for rows the model cannot use."""
+    usable, _ = embedding_features(embeddings)
+    scored = model.transform(usable).select("vec_id", F.col("prediction").cast("double"))
+    rest = embeddings.where(~F.coalesce(_usable_embedding(d), F.lit(False))).select(
+        "vec_id", F.lit(None).cast("double").alias("prediction"))
+    return scored.unionByName(rest)
+
+
 def vector_lr_chain(reg_params=(0.01,), max_iter: int = 10) -> Chain:
     """Logistic regression on ready-made vectors: a user-supplied stage list and grid."""
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_params[0])

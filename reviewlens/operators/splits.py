@@ -30,7 +30,7 @@ SIDE_TRAIN, SIDE_TEST = "train", "test"
 
 def sample_by_id(df: DataFrame, fraction: float, salt: str = "sample", id_col: str = "id") -> DataFrame:
     """Rows whose id hashes below ``fraction``; a larger fraction only adds ids."""
-    threshold = int(fraction * UNIT_HASH_RANGE)
+    threshold = float(fraction) * UNIT_HASH_RANGE
     return df.filter(unit_hash(salt, F.col(id_col)) < F.lit(threshold))
 
 

@@ -25,6 +25,7 @@ from reviewlens.operators.models import (
     embedding_features,
     forest_chain,
     perceptron,
+    predict_embeddings,
     score,
     sentiment_chain,
     vector_lr_chain,
@@ -355,8 +356,7 @@ def mlp_classifier(spark, folder):
     embeddings = read_table(spark, folder, "embeddings")
     usable, d = embedding_features(embeddings)
     model = perceptron(d).fit(usable)
-    predicted = model.transform(usable).select("vec_id", "prediction")
-    return embeddings.select("vec_id").join(predicted, "vec_id", "left")
+    return predict_embeddings(embeddings, model, d)
 
 
 def cross_validate(spark, folder):
