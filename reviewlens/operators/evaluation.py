@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from reviewlens.plans.ordered import add_range_bucket, previous_values, running_sums
 
-# Class names by ascending class position, as the notebook's report assigns them
-# (so class 0.0 is reported as "positive").
+# Default class names by ascending class position, kept for continuity with
+# earlier reports (so class 0.0 is reported as "positive"); pass explicit names
+# to label classes by meaning.
 REPORT_CLASS_NAMES = ("positive", "negative")
 TOTAL_ROW_NAME = "avg / total"
 METRIC_AREA_UNDER_ROC = "Area under ROC"

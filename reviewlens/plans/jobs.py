@@ -40,7 +40,7 @@ def training_rows(df: DataFrame, label_col: str = "label") -> DataFrame:
 
 
 def choose_chain(algorithm: str, stop_words: list[str]) -> Chain:
-    """The application's model by name: ``sentimental`` (default) or ``baseline``."""
+    """The model chain by name: ``sentimental`` (default) or ``baseline``."""
     if algorithm == "sentimental":
         return sentiment_chain(stop_words)
     if algorithm == "baseline":
