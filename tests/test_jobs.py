@@ -46,3 +46,32 @@ def test_evaluation_table_names_match_operators():
     assert set(jobs.EVALUATION_TABLES) == {
         "confusion_matrix", "confusion_matrix_normalized", "roc_curve", "roc_area", "classification_report"}
     assert E.TOTAL_ROW_NAME == "avg / total"
+
+
+def _write_review_file(path, header, rows):
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\t".join(header) + "\n")
+        for row in rows:
+            fh.write("\t".join('"' + v.replace("\\", "\\\\").replace('"', '\\"') + '"' for v in row) + "\n")
+
+
+def test_command_line_runs_fit_and_evaluate(spark, workdir, capsys):
+    from reviewlens.__main__ import main
+
+    # Made-up reviews with an obvious signal.
+    good = ["great film, loved it", "wonderful and fun <br />great cast"]
+    bad = ["awful film, hated it", "terrible and dull <br />awful cast"]
+    labeled = [(f"{i}{j}_9", "1", t) for i in range(15) for j, t in enumerate(good)]
+    labeled += [(f"{i}{j}_2", "0", t) for i in range(15) for j, t in enumerate(bad)]
+    train, test = os.path.join(workdir, "train.tsv"), os.path.join(workdir, "test.tsv")
+    _write_review_file(train, ["id", "label", "review"], labeled)
+    _write_review_file(test, ["id", "review"], [("1_9", "loved it, great"), ("2_1", "hated it, awful")])
+    main(["--algorithm", "baseline", "--train", train, "--test", test, "--output", os.path.join(workdir, "out")])
+    main(["--evaluate", "--train", train, "--test", test, "--output", os.path.join(workdir, "eval")])
+    printed = capsys.readouterr().out
+    folders = [line.split(": ", 1)[1] for line in printed.splitlines() if line.startswith("submission lines")]
+    assert len(folders) == 2
+    for folder in folders:
+        lines = sorted(r[0] for r in spark.read.text(folder).collect())
+        assert lines == ['"1_9",1', '"2_1",0']
+    assert any(line.startswith("metrics: ") for line in printed.splitlines())
