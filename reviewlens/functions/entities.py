@@ -58,8 +58,11 @@ def _decode_segment(seg: Column, named: Column) -> Column:
 
 
 def decode_references(text: Column) -> Column:
-    """Decode named (``&eacute;``) and numeric (``&#233;``, ``&#xE9;``) references once."""
+    """Decode named (``&eacute;``) and numeric (``&#233;``, ``&#xE9;``) references once.
+
+    ``text`` is read once: a text without ``&`` is a single segment that passes
+    through unchanged.
+    """
     named = _named_map()
     segments = F.regexp_extract_all(text, F.lit(_SEGMENT_PATTERN), 0)
-    decoded = F.array_join(F.transform(segments, lambda s: _decode_segment(s, named)), "")
-    return F.when(F.instr(text, "&") > 0, decoded).otherwise(text)
+    return F.array_join(F.transform(segments, lambda s: _decode_segment(s, named)), "")

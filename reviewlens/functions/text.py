@@ -48,6 +48,16 @@ def _empty_string_array() -> Column:
     return F.array().cast("array<string>")
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and hand it to ``body`` as a lambda variable.
+
+    Expressions that read their input several times would otherwise repeat the
+    whole input expression (a regular expression over a long review, say) for
+    every read.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def strip_html(col: Column) -> Column:
     """Remove comments, declarations and tags, then decode character references once.
 
@@ -64,13 +74,15 @@ def tokenize_basic(col: Column) -> Column:
     Leading and inner empty strings stay, trailing ones go; empty text gives
     ``[""]`` and all-space text gives ``[]``.
     """
-    low = F.lower(text_or_empty(col))
-    trimmed = F.regexp_replace(low, ASCII_SPACE + "+\\z", "")
-    return (
-        F.when(low == "", F.array(F.lit("")))
-        .when(trimmed == "", _empty_string_array())
-        .otherwise(F.split(trimmed, ASCII_SPACE, -1))
-    )
+    def cut(low: Column) -> Column:
+        return let(
+            F.regexp_replace(low, ASCII_SPACE + "+\\z", ""),
+            lambda trimmed: F.when(low == "", F.array(F.lit("")))
+            .when(trimmed == "", _empty_string_array())
+            .otherwise(F.split(trimmed, ASCII_SPACE, -1)),
+        )
+
+    return let(F.lower(text_or_empty(col)), cut)
 
 
 def tokenize_whitespace(col: Column) -> Column:
@@ -170,32 +182,35 @@ def mark_negation(tokens: Column) -> Column:
     coded as cue / closing mark / other, the code string is cut into clauses at
     closing marks, and within a clause everything after the first cue is marked.
     """
-    codes = F.array_join(
-        F.transform(
-            tokens,
-            lambda t: F.when(t.isin(*CLAUSE_END_MARKS), F.lit("c"))
-            .when(t.contains("n't") | t.isin(*NEGATION_CUES), F.lit("q"))
-            .otherwise(F.lit("o")),
-        ),
-        "",
-    )
-
-    def clause_flags(clause: Column) -> Column:
-        first_cue = F.instr(clause, "q")
-        return F.when(
-            first_cue > 0,
-            F.concat(F.repeat(F.lit("o"), first_cue), F.repeat(F.lit("M"), F.length(clause) - first_cue)),
-        ).otherwise(F.repeat(F.lit("o"), F.length(clause)))
-
-    flags = F.split(F.array_join(F.transform(F.split(codes, "c", -1), clause_flags), "o"), "")
-    # Zip first so the lambda reads each row's arrays instead of re-deriving them per token.
-    marked = F.transform(
-        F.arrays_zip(tokens.alias("t"), flags.alias("f")),
-        lambda z: F.when(z.getField("f") == "M", F.concat(z.getField("t"), F.lit(NEGATION_SUFFIX))).otherwise(
-            z.getField("t")
-        ),
-    )
-    return F.when(F.size(tokens) > 0, marked).otherwise(tokens)
+    def mark(tokens: Column) -> Column:
+        codes = F.array_join(
+            F.transform(
+                tokens,
+                lambda t: F.when(t.isin(*CLAUSE_END_MARKS), F.lit("c"))
+                .when(t.contains("n't") | t.isin(*NEGATION_CUES), F.lit("q"))
+                .otherwise(F.lit("o")),
+            ),
+            "",
+        )
+
+        def clause_flags(clause: Column) -> Column:
+            first_cue = F.instr(clause, "q")
+            return F.when(
+                first_cue > 0,
+                F.concat(F.repeat(F.lit("o"), first_cue), F.repeat(F.lit("M"), F.length(clause) - first_cue)),
+            ).otherwise(F.repeat(F.lit("o"), F.length(clause)))
+
+        flags = F.split(F.array_join(F.transform(F.split(codes, "c", -1), clause_flags), "o"), "")
+        # Zip first so the lambda reads each row's arrays instead of re-deriving them per token.
+        marked = F.transform(
+            F.arrays_zip(tokens.alias("t"), flags.alias("f")),
+            lambda z: F.when(z.getField("f") == "M", F.concat(z.getField("t"), F.lit(NEGATION_SUFFIX))).otherwise(
+                z.getField("t")
+            ),
+        )
+        return F.when(F.size(tokens) > 0, marked).otherwise(tokens)
+
+    return let(tokens, mark)
 
 
 def stopword_array(words: Iterable[str]) -> Column:
@@ -220,14 +235,17 @@ def ngrams(tokens: Column, n: int) -> Column:
         raise ValueError("n must be at least 1")
     if n == 1:
         return tokens
-    k = F.size(tokens)
-    width = F.greatest(k - n + 1, F.lit(1))
-    shifted = [F.slice(tokens, j + 1, width).alias(f"s{j}") for j in range(n)]
-    windows = F.transform(
-        F.arrays_zip(*shifted),
-        lambda z: F.concat_ws(" ", *[z.getField(f"s{j}") for j in range(n)]),
-    )
-    return F.when(k >= n, windows).otherwise(_empty_string_array())
+    def runs(toks: Column) -> Column:
+        k = F.size(toks)
+        width = F.greatest(k - n + 1, F.lit(1))
+        shifted = [F.slice(toks, j + 1, width).alias(f"s{j}") for j in range(n)]
+        windows = F.transform(
+            F.arrays_zip(*shifted),
+            lambda z: F.concat_ws(" ", *[z.getField(f"s{j}") for j in range(n)]),
+        )
+        return F.when(k >= n, windows).otherwise(_empty_string_array())
+
+    return let(tokens, runs)
 
 
 def with_term_runs(df, tokens_col: str, terms_col: str, counts_col: str, keep_sorted: bool = False):
