@@ -50,7 +50,3 @@ def submission_line(id_col: Column, prediction: Column) -> Column:
     """``"<id>",<class>``: id quoted with inner quotes doubled, class truncated toward zero."""
     quoted = F.concat(F.lit('"'), F.replace(id_col.cast("string"), F.lit('"'), F.lit('""')), F.lit('"'))
     return F.concat(quoted, F.lit(","), prediction.cast("long").cast("string"))
-
-
-def round6(col: Column) -> Column:
-    return F.round(col, 6)

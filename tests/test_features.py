@@ -6,7 +6,6 @@ import math
 
 import pytest
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import functions as F
 
 from reviewlens.operators import features as V
 from reviewlens.plans import queries
