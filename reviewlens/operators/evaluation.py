@@ -51,14 +51,6 @@ def score_counts(
     )
 
 
-def class_totals(df: DataFrame, group_cols=("run_id",), label_col="label") -> DataFrame:
-    g = _groups(group_cols)
-    return _labelled(df, label_col).groupBy(*g).agg(
-        F.count_if(F.col(label_col) == 1.0).alias("positives"),
-        F.count_if(F.col(label_col) == 0.0).alias("negatives"),
-    )
-
-
 def auc_from_scores(df: DataFrame, group_cols=("run_id",), label_col="label", score_col="score") -> DataFrame:
     """Area under ROC of continuous scores, ties counting one half (Mann-Whitney form).
 

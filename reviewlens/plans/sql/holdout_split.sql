@@ -1,0 +1,5 @@
+-- Side by a seeded id hash: the first 8 hex digits of md5('holdout1234:' || id) below 60% of 2^32 train.
+SELECT id, TRY_CAST(trim(label) AS DOUBLE) AS label, review,
+       CASE WHEN ('0x' || substr(md5('holdout1234:' || coalesce(id, '')), 1, 8))::BIGINT / 4294967296.0 < 0.6
+            THEN 'train' ELSE 'test' END AS side
+FROM labeled_reviews
