@@ -88,7 +88,7 @@ def train_and_predict(
     algorithm: str = "sentimental",
     stop_words: list[str] | None = None,
     epoch: int | None = None,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> RunOutput:
     """Tune the named model by 3-fold cross-validation on all training rows and score ``unlabeled``."""
     chain = choose_chain(algorithm, list(stop_words or []))
@@ -125,7 +125,7 @@ def train_and_evaluate(
     algorithm: str = "sentimental",
     stop_words: list[str] | None = None,
     epoch: int | None = None,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> RunOutput:
     """Tune on 60% of the training rows, judge on 40% by AUC from predictions, score ``unlabeled``.
 
