@@ -73,51 +73,63 @@ def training(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- evaluation of scored runs
 
 def auc_from_scores(spark, folder):
+    """Per run: area under ROC of the scores, ties counting one half, with class counts."""
     return E.auc_from_scores(model_outputs(spark, folder))
 
 
 def auc_from_predictions(spark, folder):
+    """Per run: area under ROC of the 0/1 predictions, (TP/P + TN/N) / 2."""
     return E.auc_from_predictions(model_outputs(spark, folder))
 
 
 def confusion_matrix(spark, folder):
+    """Per run: rows by true and predicted class over every pair of its classes."""
     return E.confusion_matrix(model_outputs(spark, folder))
 
 
 def confusion_matrix_normalized(spark, folder):
+    """Per run: each confusion cell divided by its true-class total."""
     return E.confusion_matrix_normalized(model_outputs(spark, folder))
 
 
 def roc_curve(spark, folder):
+    """Per run: ROC points at each distinct score, collinear points dropped."""
     return E.roc_curve(model_outputs(spark, folder))
 
 
 def roc_area(spark, folder):
+    """Per run: trapezoid area under the ROC points."""
     return E.roc_area(model_outputs(spark, folder))
 
 
 def classification_report(spark, folder):
+    """Per run: precision, recall, F1 and support per class plus a weighted total row."""
     return E.classification_report(model_outputs(spark, folder))
 
 
 def auc_binned(spark, folder):
+    """Per run: area under ROC with the curve merged into about 1,000 score groups."""
     return E.auc_binned(model_outputs(spark, folder))
 
 
 def run_metrics_summary(spark, folder):
+    """Per run: row counts, class balance, accuracy and both areas under ROC side by side."""
     return E.run_metrics_summary(model_outputs(spark, folder))
 
 
 def select_predictions(spark, folder):
+    """The id and prediction of every scored row."""
     return writers.select_predictions(model_outputs(spark, folder))
 
 
 def format_submission(spark, folder):
+    """Every scored row as a submission line: quoted id, comma, class."""
     mo = model_outputs(spark, folder)
     return mo.select("run_id", "id", submission_line(F.col("id"), F.col("prediction")).alias("line"))
 
 
 def write_predictions_csv(spark, folder):
+    """Write one run's predictions as header-less CSV in a new folder and read it back."""
     run = model_outputs(spark, folder).filter(F.col("run_id") == SUBMISSION_RUN)
     target = new_output_path(spark, "predictions-csv")
     writers.write_predictions_csv(run, target)
@@ -125,12 +137,14 @@ def write_predictions_csv(spark, folder):
 
 
 def write_submission_text(spark, folder):
+    """Write one run's submission lines under output_<epoch> and read them back."""
     run = model_outputs(spark, folder).filter(F.col("run_id") == SUBMISSION_RUN)
     target = writers.write_submission_text(run, f"{new_output_path(spark, 'submission')}/output", epoch_seconds())
     return writers.read_lines(spark, target)
 
 
 def write_metrics(spark, folder):
+    """Record each run's area under ROC from predictions as table rows and text lines."""
     rows = E.metrics_rows(model_outputs(spark, folder))
     base = new_output_path(spark, "metrics")
     writers.write_metrics(rows, f"{base}/metrics_table", f"{base}/output_metrics", epoch_seconds())
@@ -140,6 +154,7 @@ def write_metrics(spark, folder):
 # ---------------------------------------------------------------- corpus checks, labels, samples
 
 def cast_label(spark, folder):
+    """Labelled reviews with the text label read as a double; bad labels become null."""
     return labeled_cast(spark, folder)
 
 
@@ -162,20 +177,24 @@ def validate_labeled_reviews(spark, folder):
 
 
 def read_sample_corpus(spark, folder):
+    """A repeatable 10% sample of the labelled reviews, chosen by a hash of the id."""
     return sample_by_id(labeled_cast(spark, folder), SAMPLE_FRACTION, SAMPLE_SALT)
 
 
 def union_corpora(spark, folder):
+    """Labelled reviews followed by the negative and positive product reviews, duplicates kept."""
     products = read_table(spark, folder, "product_reviews").select("id", "label", "review")
     negative, positive = jobs.split_by_label(products)
     return jobs.union_corpora(labeled(spark, folder), negative, positive)
 
 
 def holdout_split(spark, folder):
+    """Labelled reviews with a train (about 60%) or test side from a seeded id hash."""
     return holdout_rows(labeled_cast(spark, folder), (0.6, 0.4), 1234)
 
 
 def exact_split(spark, folder):
+    """Labelled reviews with exactly ceil(20%) of rows marked test, from a seeded shuffle."""
     return exact_split_rows(labeled_cast(spark, folder), 0.2, 42)
 
 
@@ -186,41 +205,50 @@ def _reviews(spark, folder):
 
 
 def strip_html(spark, folder):
+    """Each review without markup, character references decoded."""
     return _reviews(spark, folder).select("id", T.strip_html(F.col("review")).alias("parsed"))
 
 
 def tokenize_basic(spark, folder):
+    """Each review lower-cased and cut at every single white-space character."""
     return _reviews(spark, folder).select("id", T.tokenize_basic(F.col("review")).alias("tokens"))
 
 
 def tokenize_whitespace(spark, folder):
+    """Each review cut into maximal runs of non-white-space characters."""
     return _reviews(spark, folder).select("id", T.tokenize_whitespace(F.col("review")).alias("tokens"))
 
 
 def tokenize_social(spark, folder):
+    """Each review cut into social-media tokens (URLs, emoticons, handles, hashtags kept)."""
     return _reviews(spark, folder).select("id", T.tokenize_social(F.col("review")).alias("tokens"))
 
 
 def tokenize_words(spark, folder):
+    """Each review cut into Treebank-style word tokens."""
     return _reviews(spark, folder).select("id", T.tokenize_words(F.col("review")).alias("tokens"))
 
 
 def mark_negation(spark, folder):
+    """White-space tokens of each review with negated clauses marked _NEG."""
     return _reviews(spark, folder).select(
         "id", T.mark_negation(T.tokenize_whitespace(F.col("review"))).alias("tokens"))
 
 
 def remove_stopwords(spark, folder):
+    """Basic tokens of each review without stop words (case ignored)."""
     words = stop_words(spark, folder)
     return _reviews(spark, folder).select(
         "id", T.remove_stopwords(T.tokenize_basic(F.col("review")), words).alias("tokens"))
 
 
 def stem_tokens(spark, folder):
+    """Basic tokens of each review reduced to Porter stems."""
     return _reviews(spark, folder).select("id", stem(T.tokenize_basic(F.col("review"))).alias("tokens"))
 
 
 def ngrams(spark, folder):
+    """Pairs of consecutive white-space tokens of each review."""
     return _reviews(spark, folder).select(
         "id", T.ngrams(T.tokenize_whitespace(F.col("review")), 2).alias("ngrams"))
 
@@ -230,6 +258,7 @@ def _baseline_tokens(df: DataFrame) -> DataFrame:
 
 
 def baseline_tokens(spark, folder):
+    """The baseline chain's tokens: markup removed, then basic tokens."""
     return _baseline_tokens(_reviews(spark, folder))
 
 
@@ -239,6 +268,7 @@ def _sentiment_tokens(df: DataFrame, words: list[str]) -> DataFrame:
 
 
 def sentiment_tokens(spark, folder):
+    """The sentiment chain's tokens: markup, white-space tokens, negation, stop words, stems."""
     return _sentiment_tokens(_reviews(spark, folder), stop_words(spark, folder))
 
 
@@ -274,15 +304,18 @@ def lexicon_polarity_report(spark, folder):
 # ---------------------------------------------------------------- features
 
 def hashing_tf(spark, folder):
+    """Per review: 2^20 hash buckets of its baseline tokens and their counts."""
     tokens = baseline_tokens(spark, folder)
     return V.with_sparse_arrays(V.hashed_counts(tokens, "tokens"), "raw_features").select("id", "indices", "values")
 
 
 def idf_weights(spark, folder):
+    """Per term: document frequency and inverse document frequency over the labelled corpus."""
     return V.idf_weights(baseline_tokens(spark, folder), "tokens")
 
 
 def normalize_l1(spark, folder):
+    """Per review: its distinct baseline tokens and their shares of the token count."""
     return V.l1_term_weights(baseline_tokens(spark, folder), "tokens").select("id", "terms", "weights")
 
 
@@ -292,11 +325,13 @@ def _vocabulary_tokens(df: DataFrame, words: list[str]) -> DataFrame:
 
 
 def top_vocabulary(spark, folder):
+    """The 5,000 most frequent terms after stop words, ranked, ties by term."""
     tokens = _vocabulary_tokens(_reviews(spark, folder), stop_words(spark, folder))
     return V.top_vocabulary(tokens, "tokens", V.DEFAULT_VOCABULARY_SIZE)
 
 
 def vocabulary_tfidf(spark, folder):
+    """Per review: smoothed TF-IDF weights of its vocabulary terms, unit L2 norm."""
     tokens = _vocabulary_tokens(_reviews(spark, folder), stop_words(spark, folder))
     model = V.VocabularyTfidf(inputCol="tokens", outputCol="features").fit(tokens)
     weighted = model.transform(tokens)
@@ -304,6 +339,7 @@ def vocabulary_tfidf(spark, folder):
 
 
 def feature_matrix_shape(spark, folder):
+    """Document count and feature count of the vocabulary TF-IDF matrix."""
     reviews = _reviews(spark, folder)
     tokens = _vocabulary_tokens(reviews, stop_words(spark, folder))
     n_features = V.top_vocabulary(tokens, "tokens", V.DEFAULT_VOCABULARY_SIZE).agg(
@@ -314,12 +350,14 @@ def feature_matrix_shape(spark, folder):
 
 
 def baseline_tfidf_features(spark, folder):
+    """Per review: IDF-weighted hashed counts of the baseline tokens."""
     counts = V.hashed_counts(baseline_tokens(spark, folder), "tokens")
     weighted = V.fitted_idf(counts, "raw_features", "features")
     return V.with_sparse_arrays(weighted, "features").select("id", "indices", "values")
 
 
 def sentiment_features(spark, folder):
+    """Per review: IDF-weighted, L1-scaled hashed counts of the sentiment tokens."""
     tokens = _sentiment_tokens(_reviews(spark, folder), stop_words(spark, folder))
     counts = V.hashed_counts(tokens, "tokens")
     weighted = V.fitted_idf(counts, "raw_features", "idf_features")
@@ -332,12 +370,14 @@ def sentiment_features(spark, folder):
 # ---------------------------------------------------------------- models
 
 def logistic_regression(spark, folder):
+    """Fit the baseline logistic regression on labelled reviews and score the unlabelled ones."""
     chain = baseline_chain(reg_params=(0.01,), max_iter=10)
     model = chain.fit(training(spark, folder))
     return score(model, unlabeled(spark, folder), ["id"]).select("id", "probability", "prediction")
 
 
 def random_forest(spark, folder):
+    """Fit a 100-tree forest on vocabulary TF-IDF and score the unlabelled reviews."""
     chain = forest_chain(stop_words(spark, folder))
     model = chain.fit(training(spark, folder))
     return score(model, unlabeled(spark, folder), ["id"]).select("id", "probability", "prediction")
@@ -348,11 +388,13 @@ def _score_corpus_chain(spark, folder):
 
 
 def score_corpus(spark, folder):
+    """Fit the sentiment chain on labelled reviews and score the unlabelled ones."""
     model = _score_corpus_chain(spark, folder).fit(training(spark, folder))
     return score(model, unlabeled(spark, folder), ["id", "review"])
 
 
 def mlp_classifier(spark, folder):
+    """Fit a perceptron on the embedding vectors and predict every embedding row."""
     embeddings = read_table(spark, folder, "embeddings")
     usable, d = embedding_features(embeddings)
     model = perceptron(d).fit(usable)
@@ -360,37 +402,44 @@ def mlp_classifier(spark, folder):
 
 
 def cross_validate(spark, folder):
+    """Per fold: training and test sizes and the sentiment chain's held-out AUC."""
     outcome = tune(training(spark, folder), _score_corpus_chain(spark, folder))
     return fold_report(spark, outcome)
 
 
 def grid_search(spark, folder):
+    """Cross-validated AUC of each baseline candidate, the best one marked."""
     outcome = tune(training(spark, folder), baseline_chain())
     return candidate_report(spark, outcome, ["num_features", "reg_param"], with_best=True)
 
 
 def tuning_report(spark, folder):
+    """Mean and spread of each baseline candidate's fold AUCs."""
     outcome = tune(training(spark, folder), baseline_chain(), refit=False)
     return candidate_report(spark, outcome, ["num_features", "reg_param"], with_std=True)
 
 
 def baseline_model_tuning(spark, folder):
+    """Cross-validated AUC of the baseline chain for each regularisation strength."""
     outcome = tune(training(spark, folder), baseline_chain())
     return candidate_report(spark, outcome, ["reg_param"], with_best=True)
 
 
 def sentiment_model_tuning(spark, folder):
+    """Cross-validated AUC of the default sentiment chain."""
     outcome = tune(training(spark, folder), sentiment_chain(stop_words(spark, folder)))
     return candidate_report(spark, outcome, ["tokenizer", "n", "num_features", "reg_param"])
 
 
 def tokenizer_ngram_sweep(spark, folder):
+    """Cross-validated AUC of the sentiment chain for two tokenizers and n = 1 to 3."""
     chain = sentiment_chain(stop_words(spark, folder), tokenizers=("social", "whitespace"), ns=(1, 2, 3))
     outcome = tune(training(spark, folder), chain, refit=False)
     return candidate_report(spark, outcome, ["tokenizer", "n"])
 
 
 def vector_model_tuning(spark, folder):
+    """Cross-validated AUC of logistic regression on the embedding vectors."""
     usable, _ = embedding_features(read_table(spark, folder, "embeddings"))
     usable = usable.withColumn("id", F.col("vec_id").cast("string"))
     outcome = tune(usable, vector_lr_chain())
@@ -402,6 +451,7 @@ def vector_model_tuning(spark, folder):
 # ---------------------------------------------------------------- end-to-end jobs over tables
 
 def sample_train_and_predict(spark, folder):
+    """The default run on repeatable 10% samples of both review tables."""
     base = new_output_path(spark, "sample-run")
     train = sample_by_id(labeled(spark, folder), SAMPLE_FRACTION, SAMPLE_SALT)
     test = sample_by_id(unlabeled(spark, folder), SAMPLE_FRACTION, SAMPLE_SALT)
@@ -410,6 +460,7 @@ def sample_train_and_predict(spark, folder):
 
 
 def augmented_train_and_predict(spark, folder):
+    """The default run trained on labelled plus product reviews."""
     base = new_output_path(spark, "augmented-run")
     train = union_corpora(spark, folder)
     run = jobs.train_and_predict(spark, train, unlabeled(spark, folder), f"{base}/output", base, "sentimental",
@@ -418,5 +469,6 @@ def augmented_train_and_predict(spark, folder):
 
 
 def forest_review_workflow(spark, folder):
+    """Exact 80/20 split, forest on vocabulary TF-IDF, held-out predictions and reports."""
     base = new_output_path(spark, "forest-workflow")
     return jobs.forest_workflow(spark, labeled(spark, folder), unlabeled(spark, folder), stop_words(spark, folder), base)
