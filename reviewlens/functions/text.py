@@ -75,11 +75,13 @@ def tokenize_basic(col: Column) -> Column:
     ``[""]`` and all-space text gives ``[]``.
     """
     def cut(low: Column) -> Column:
-        return let(
-            F.regexp_replace(low, ASCII_SPACE + "+\\z", ""),
-            lambda trimmed: F.when(low == "", F.array(F.lit("")))
+        # One binding level only: a nested binding inside a Python UDF's input
+        # keeps Spark from extracting the UDF.
+        trimmed = F.regexp_replace(low, ASCII_SPACE + "+\\z", "")
+        return (
+            F.when(low == "", F.array(F.lit("")))
             .when(trimmed == "", _empty_string_array())
-            .otherwise(F.split(trimmed, ASCII_SPACE, -1)),
+            .otherwise(F.split(trimmed, ASCII_SPACE, -1))
         )
 
     return let(F.lower(text_or_empty(col)), cut)

@@ -134,3 +134,12 @@ def test_baseline_tfidf_features(spark, sf001, reviews):
     got = queries.baseline_tfidf_features(spark, sf001).collect()
     cols = ["id", "indices", "values"]
     assert as_multiset(got, cols) == as_multiset(expected, cols)
+
+
+def test_stem_tokens_over_basic_tokens(spark, sf001, reviews):
+    # The stemming UDF over a composed token expression must run (and match plain Python).
+    from reviewlens.functions.porter import porter_stem
+
+    expected = [{"id": i, "tokens": [porter_stem(w) for w in basic_tokens_py(t or "")]} for i, t in reviews]
+    got = queries.stem_tokens(spark, sf001).collect()
+    assert as_multiset(got, ["id", "tokens"]) == as_multiset(expected, ["id", "tokens"])
