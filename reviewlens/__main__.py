@@ -1,8 +1,10 @@
 """Command line: train and predict, or train and evaluate, from review files.
 
-    spark-submit --py-files reviewlens.zip -m reviewlens --algorithm baseline \
+    python -m reviewlens --algorithm baseline \
         --train data/labeledTrainData.tsv --test data/testData.tsv --output data/output --evaluate
 
+    spark-submit --py-files reviewlens.zip reviewlens/__main__.py --algorithm sentimental ...
+
 ``--fit`` (the default) tunes on every labelled row and writes submission lines to
 ``<output>_<epoch seconds>``; ``--evaluate`` tunes on 60%, writes the area under
 ROC of the other 40% to ``<output>_metrics_<epoch seconds>`` and scores the test
