@@ -16,6 +16,7 @@ from reviewlens.llm.language_id import fit_languages, identify_languages
 from reviewlens.llm.license_scan import license_scan
 from reviewlens.llm.mixing import mix_sources
 from reviewlens.llm.near_dedup import near_duplicates
+from reviewlens.llm.neighbours import nearest_neighbours
 from reviewlens.llm.packing import best_fit_packing
 from reviewlens.llm.token_counts import count_tokens
 
@@ -65,3 +66,9 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, at 80% of five-word runs."""
     return near_duplicates(documents(spark, folder))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
