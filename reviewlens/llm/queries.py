@@ -18,6 +18,7 @@ from reviewlens.llm.mixing import mix_sources
 from reviewlens.llm.near_dedup import near_duplicates
 from reviewlens.llm.neighbours import nearest_neighbours
 from reviewlens.llm.packing import best_fit_packing
+from reviewlens.llm.repeats import remove_repeats
 from reviewlens.llm.token_counts import count_tokens
 
 
@@ -72,3 +73,8 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that stand earlier in the corpus."""
+    return remove_repeats(documents(spark, folder))
