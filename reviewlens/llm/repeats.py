@@ -118,15 +118,18 @@ def sorted_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes around the anchors of each text, padded to one length; ``left`` and ``right`` tell how many are its own."""
+    names = ["lead", "id", "place", "left", "right", "near"]
     for batch in batches:
-        for text, doc, hits in zip(batch["text"], batch["id"], batch["hits"]):
+        rows: list[tuple] = []
+        for text, doc, leads, places in zip(batch["text"], batch["id"], batch["leads"], batch["places"]):
             text = text.encode("utf-8", "replace")
-            rows = []
-            for hit in hits:
-                place = hit["place"]
+            for lead, place in zip(leads.tolist(), places.tolist()):
                 left, near = min(BEFORE, place), text[max(0, place - BEFORE):place + LENGTH]
-                rows.append((hit["lead"], doc, place, left, len(near) - left, near.rjust(len(near) + BEFORE - left, b"\0").ljust(AROUND, b"\0")))
-            yield pd.DataFrame(rows, columns=["lead", "id", "place", "left", "right", "near"])
+                rows.append((lead, doc, place, left, len(near) - left, near.rjust(len(near) + BEFORE - left, b"\0").ljust(AROUND, b"\0")))
+            if len(rows) > 20_000:
+                yield pd.DataFrame(rows, columns=names)
+                rows = []
+        yield pd.DataFrame(rows, columns=names)
 
 
 def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -166,7 +169,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     whole = hits.where("whole").select("id", (F.col("place") - BEFORE).alias("first"), F.col("place").alias("last"))
 
     open_hits = hits.where("NOT whole").groupBy("id").agg(F.collect_list(F.struct("lead", "place")).alias("hits"))
-    around = saved(texts.join(open_hits, "id").mapInPandas(
+    around = saved(texts.join(open_hits, "id").select("id", "text", F.col("hits.lead").alias("leads"), F.col("hits.place").alias("places")).mapInPandas(
         surroundings, "lead long, id long, place long, left int, right int, near binary"), "surroundings")
     order = ["lead", "id", "place"]
     runs = saved(around.repartitionByRange(*order).sortWithinPartitions(*order)
