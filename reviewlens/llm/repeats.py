@@ -132,32 +132,58 @@ def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=names)
 
 
+def by_lead(batches: Iterator[pd.DataFrame], most: int = 40_000) -> Iterator[tuple[pd.DataFrame, bool, bool]]:
+    """Cut sorted rows between leads; a lead with over ``most`` rows, and those at the ends of a partition, are cut anywhere.
+
+    Tells for each table whether its first and its last lead may go on outside it.
+    """
+    rest, before = None, True
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        lead = rows["lead"].to_numpy()
+        end = int(np.argmax(lead == lead[-1])) if len(rows) else 0
+        if end:
+            yield rows[:end], before, False
+            rest, before = rows[end:], False
+        elif len(rows) > most:
+            yield rows, True, True
+            rest, before = None, True
+        else:
+            rest = rows
+    if rest is not None and len(rest):
+        yield rest, before, True
+
+
 def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From surroundings sorted by ``lead``, ``id`` and ``place``: runs of places where a string starts that stands earlier.
 
-    Strings that a batch has first, and that may stand in the batch before it, come out with a ``key`` instead.
+    Strings that are the first in their table, but whose lead may go on in another one, come out with a ``key`` instead.
     """
-    for batch in batches:
-        lead, ids, place = (batch[c].to_numpy() for c in ("lead", "id", "place"))
-        near = np.frombuffer(b"".join(batch["near"]), np.uint8).reshape(len(batch), AROUND).astype(np.uint64) + np.uint64(1)
-        at = np.arange(WINDOW)
-        keys = joined(doubled(near, 1, LENGTH), joined(lead.view(np.uint64)[:, None], at.astype(np.uint64)[None, :]))
-        left, right = batch["left"].to_numpy()[:, None], batch["right"].to_numpy()[:, None]
-        row, offset = np.nonzero((at >= BEFORE - left) & (at + LENGTH <= BEFORE + right))
-        keys = keys[row, offset]
-        order = np.argsort(keys, kind="stable")
-        ranked = keys[order]
-        first = order[starts_of(np.concatenate(([True], ranked[1:] != ranked[:-1])))] if len(order) else order
-        repeats = np.zeros((len(batch), WINDOW + 2), dtype=np.int8)
-        later = (ids[row[order]] != ids[row[first]]) | (place[row[order]] != place[row[first]])
-        repeats[row[order][later], offset[order][later] + 1] = 1
-        turns = np.diff(repeats, axis=1)
-        (rows, begin), (_, end) = np.nonzero(turns == 1), np.nonzero(turns == -1)
-        origin = place - BEFORE
-        yield pd.DataFrame({"id": ids[rows], "first": origin[rows] + begin, "last": origin[rows] + end - 1, "key": pd.array([None] * len(rows), "Int64")})
-        border = ((lead == lead[0]) | (lead == lead[-1]))[row] & (repeats[row, offset + 1] == 0)
-        starts = origin[row[border]] + offset[border]
-        yield pd.DataFrame({"id": ids[row[border]], "first": starts, "last": starts, "key": pd.array(keys[border].view(np.int64), "Int64")})
+    for rows, before, after in by_lead(batches):
+        yield from compared_rows(rows, before, after)
+
+
+def compared_rows(batch: pd.DataFrame, before: bool, after: bool) -> Iterator[pd.DataFrame]:
+    lead, ids, place = (batch[c].to_numpy() for c in ("lead", "id", "place"))
+    near = np.frombuffer(b"".join(batch["near"]), np.uint8).reshape(len(batch), AROUND).astype(np.uint64) + np.uint64(1)
+    at = np.arange(WINDOW)
+    keys = joined(doubled(near, 1, LENGTH), joined(lead.view(np.uint64)[:, None], at.astype(np.uint64)[None, :]))
+    left, right = batch["left"].to_numpy()[:, None], batch["right"].to_numpy()[:, None]
+    row, offset = np.nonzero((at >= BEFORE - left) & (at + LENGTH <= BEFORE + right))
+    keys = keys[row, offset]
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
+    first = order[starts_of(np.concatenate(([True], ranked[1:] != ranked[:-1])))] if len(order) else order
+    repeats = np.zeros((len(batch), WINDOW + 2), dtype=np.int8)
+    later = (ids[row[order]] != ids[row[first]]) | (place[row[order]] != place[row[first]])
+    repeats[row[order][later], offset[order][later] + 1] = 1
+    turns = np.diff(repeats, axis=1)
+    (rows, begin), (_, end) = np.nonzero(turns == 1), np.nonzero(turns == -1)
+    origin = place - BEFORE
+    yield pd.DataFrame({"id": ids[rows], "first": origin[rows] + begin, "last": origin[rows] + end - 1, "key": pd.array([None] * len(rows), "Int64")})
+    border = (before & (lead == lead[0]) | after & (lead == lead[-1]))[row] & (repeats[row, offset + 1] == 0)
+    starts = origin[row[border]] + offset[border]
+    yield pd.DataFrame({"id": ids[row[border]], "first": starts, "last": starts, "key": pd.array(keys[border].view(np.int64), "Int64")})
 
 
 def repeated_starts(texts: DataFrame) -> DataFrame:
