@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import saved, without
+from reviewlens.operators.bounded import collect_bounded
 
 UNKNOWN = "und"
 BUCKETS = 1 << 11
+MOST_LANGUAGES = 10_000
 SPACE = 32
 
 #: Families by ISO 639-1 code. A language that is not listed is a family of its own.
@@ -68,9 +70,12 @@ def features(text: str) -> np.ndarray:
 
 def bounded_sample(labelled: DataFrame, per_language: int, seed: int) -> DataFrame:
     """At most ``per_language`` rows of each ``lang``, chosen by a hash of the text."""
+    sizes = collect_bounded(labelled.groupBy("lang").count(), MOST_LANGUAGES)
+    if not sizes:
+        return labelled.select("text", "lang")
     drawn = labelled.withColumn("__draw", F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40))
-    sizes = labelled.groupBy("lang").count()
-    few = drawn.join(sizes, "lang").where(F.col("__draw") * F.col("count") < 2 * per_language)
+    few = drawn.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes, "lang string, count long")), "lang").where(
+        F.col("__draw") * F.col("count") < 2 * per_language)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("__draw"))
     return few.withColumn("__place", place).where(F.col("__place") <= per_language).select("text", "lang")
 

@@ -35,7 +35,7 @@ _SALTS = (np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82
 class WordHashes(dict):
     """64-bit hashes of words; at most ``most`` are kept."""
 
-    most = 500_000
+    most = 200_000
 
     def __missing__(self, word: str) -> int:
         import xxhash
