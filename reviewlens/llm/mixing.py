@@ -21,7 +21,7 @@ RANGES = 4096
 
 def quality(chars: Column, size: Column) -> Column:
     """A weight for a document: texts under 20 words, and those with an unlikely mean word length, count half."""
-    return F.when((size >= 20) & (chars / size).between(4, 12), 1.0).otherwise(0.5)
+    return F.when((size >= 20) & (chars / F.greatest(size, F.lit(1))).between(4, 12), 1.0).otherwise(0.5)
 
 
 def source_targets(sizes: DataFrame, most_passes: int = 3) -> DataFrame:
@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               F.floor(RANGES * (1 - F.exp(-key))).alias("range")), "sized-documents")
 
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), most_passes)
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     plan = targets.withColumn("passes", passes).withColumn(
         "rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long"))
 
