@@ -30,6 +30,7 @@ def parse_args(argv=None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="reviewlens", description="Review sentiment classification on Spark")
     p.add_argument("--algorithm", default="sentimental", choices=jobs.ALGORITHMS)
     p.add_argument("--train", default="data/labeledTrainData.tsv", help="labelled review file")
+    p.add_argument("--label-column", default="label", help="name of the label column in the labelled file")
     p.add_argument("--test", default="data/testData.tsv", help="unlabelled review file")
     p.add_argument("--output", default="data/output", help="output path prefix")
     p.add_argument("--work", default=None, help="folder for intermediate tables (default <output>_work)")
@@ -49,7 +50,7 @@ def main(argv=None) -> None:
         stop_words = word_list(spark.read.parquet(args.stop_words), "term")
     else:
         stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    labeled = readers.read_labeled_tsv(spark, args.train)
+    labeled = readers.read_labeled_tsv(spark, args.train, label_col=args.label_column)
     unlabeled = readers.read_unlabeled_tsv(spark, args.test)
     if args.sample:
         labeled = sample_by_id(labeled, SAMPLE_FRACTION)

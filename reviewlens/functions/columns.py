@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A Spark ML vector column seen through its storage type.
-_VECTOR_STRUCT = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+_WHITE_SPACE_AROUND = r"(?U)^\s+|\s+$"
+_DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 UNIT_HASH_RANGE = 1 << 32
 
 
 def parse_label(col: Column) -> Column:
-    """Text label to double without failing: surrounding white space ignored, bad values null."""
-    return F.trim(col.cast("string")).try_cast("double")
+    """Text label to double without failing: surrounding white space ignored; null unless it is a decimal number."""
+    text = F.regexp_replace(col.cast("string"), _WHITE_SPACE_AROUND, "")
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def unit_hash(salt: str, key: Column) -> Column:
@@ -32,7 +33,7 @@ def vector_arrays(vector: Column) -> tuple[Column, Column]:
     The vector is read through its storage struct inside the JVM. Dense vectors
     (type 1) list their positions explicitly; zero entries are dropped either way.
     """
-    parts = F.from_json(F.to_json(F.struct(vector.alias("v"))), f"struct<v:{_VECTOR_STRUCT}>").getField("v")
+    parts = F.unwrap_udt(vector)
     dense = parts.getField("type") == 1
     values = parts.getField("values")
     indices = F.when(

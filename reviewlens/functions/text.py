@@ -94,13 +94,13 @@ def tokenize_whitespace(col: Column) -> Column:
 
 # Social-media tokens: the first alternative that matches wins.
 SOCIAL_TOKEN_PATTERN = "|".join([
-    # URLs
-    r"(?:https?://|www\.)[^\s<>\"]++",
+    # URLs, without closing punctuation
+    r"(?:https?://|www\.)[^\s<>\"]*[^\s<>\".,;:!?')\]}]",
     # phone numbers such as (555) 123-4567 or +1 555 123 4567
     r"(?:\+?\d{1,3}[ .\-]?)?\(?\d{3}\)?[ .\-]?\d{3}[ .\-]\d{4}",
-    # emoticons, eyes first or mouth first, and hearts
-    r"[<>]?[:;=8][\-o*']?[)\](\[dDpP/\\:}{@|]",
-    r"[)\](\[dDpP/\\:}{@|][\-o*']?[:;=8][<>]?",
+    # emoticons, eyes first or mouth first, with no letter or digit after them, and hearts
+    r"[<>]?[:;=8][\-o*']?[)\](\[dDpP/\\:}{@|](?![\p{L}\p{N}])",
+    r"[)\](\[dDpP/\\:}{@|][\-o*']?[:;=8][<>]?(?![\p{L}\p{N}])",
     r"<3",
     # HTML tags left in the text
     r"<[^>\s]++>",
@@ -129,6 +129,11 @@ def tokenize_social(col: Column) -> Column:
     )
 
 
+def tokenize_pattern(col: Column, pattern: str) -> Column:
+    """The matches of a regular expression that describes a token, from left to right; empty matches are left out."""
+    return F.filter(F.regexp_extract_all(text_or_empty(col), F.lit(pattern), 0), lambda t: t != "")
+
+
 # Treebank-style padding rules, applied in order; the padded text is then cut at
 # white space. Contractions follow the Penn Treebank conventions (don't -> do n't).
 _TREEBANK_RULES = [
@@ -215,16 +220,10 @@ def mark_negation(tokens: Column) -> Column:
     return let(tokens, mark)
 
 
-def stopword_array(words: Iterable[str]) -> Column:
-    """Lower-cased, de-duplicated word list as an array literal."""
-    lowered = sorted({w.lower() for w in words if w is not None})
-    return F.array(*[F.lit(w) for w in lowered]).cast("array<string>")
-
-
 def remove_stopwords(tokens: Column, words: Iterable[str]) -> Column:
     """Drop tokens whose lower-cased form is a listed word; order and repeats kept."""
-    listed = stopword_array(words)
-    return F.filter(tokens, lambda t: F.coalesce(~F.array_contains(listed, F.lower(t)), F.lit(True)))
+    listed = sorted({w.lower() for w in words if w is not None})
+    return F.filter(tokens, lambda t: F.coalesce(~F.lower(t).isin(listed), F.lit(True))) if listed else tokens
 
 
 def ngrams(tokens: Column, n: int) -> Column:

@@ -67,7 +67,7 @@ def auc_from_scores(df: DataFrame, group_cols=("run_id",), label_col="label", sc
     return per_group.select(
         *g,
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("__area") / (F.col("positives") * F.col("negatives"))).alias("auc"),
+               F.col("__area") / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc"),
         F.col("positives").cast("long"),
         F.col("negatives").cast("long"),
     )
@@ -265,7 +265,7 @@ def roc_area(df: DataFrame, group_cols=("run_id",), label_col="label", score_col
     totals = counts.groupBy(*g).agg(F.sum("p").alias("pos_total"), F.sum("n").alias("neg_total"))
     seg = counts.join(totals, g, "inner").select(
         *g, "pos_total", "neg_total",
-        (F.col("n") * (2 * (F.col("pos_total") - F.col("cum_p") + F.col("p")) - F.col("p"))).alias("__twice_area"),
+        (F.col("n").cast("double") * (2 * (F.col("pos_total") - F.col("cum_p") + F.col("p")) - F.col("p"))).alias("__twice_area"),
     )
     return seg.groupBy(*g).agg(
         F.sum("__twice_area").alias("__a"), F.first("pos_total").alias("pos_total"),
@@ -307,7 +307,7 @@ def auc_binned(
     w = Window.partitionBy(*g).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     seg = binned.select(
         *g, "pos_total", "neg_total",
-        (F.col("n") * (2 * F.sum("p").over(w) - F.col("p"))).alias("__twice_area"),
+        (F.col("n").cast("double") * (2 * F.sum("p").over(w) - F.col("p"))).alias("__twice_area"),
     )
     return seg.groupBy(*g).agg(
         F.sum("__twice_area").alias("__a"), F.first("pos_total").alias("pos_total"),
@@ -340,6 +340,13 @@ def run_metrics_summary(
     )
 
 
+def plain_decimal(value):
+    """A number's text without an exponent: that of the double itself, or 17 places where it would have one."""
+    text = value.cast("string")
+    fixed = F.regexp_replace(value.cast("decimal(38,17)").cast("string"), r"0+$", "")
+    return F.when(text.contains("E"), fixed).otherwise(text)
+
+
 def metrics_rows(df: DataFrame, group_cols=("run_id",), label_col="label", prediction_col="prediction") -> DataFrame:
     """Per run: metric name, area under ROC from predictions and its text line."""
     g = _groups(group_cols)
@@ -348,5 +355,40 @@ def metrics_rows(df: DataFrame, group_cols=("run_id",), label_col="label", predi
         *g,
         F.lit(METRIC_AREA_UNDER_ROC).alias("metric"),
         F.col("auc").alias("value"),
-        F.concat(F.lit(f"{METRIC_AREA_UNDER_ROC}: "), F.coalesce(F.col("auc").cast("string"), F.lit("null"))).alias("line"),
+        F.concat(F.lit(f"{METRIC_AREA_UNDER_ROC}: "), F.coalesce(plain_decimal(F.col("auc")), F.lit("null"))).alias("line"),
     )
+
+
+def choose_threshold(df: DataFrame, group_cols=("run_id",), label_col="label", score_col="score") -> DataFrame:
+    """The score threshold with the best F1 per group (ties: the highest), and the average precision.
+
+    Rows scoring at least the threshold count as predicted positive. All values are null
+    for a group without positive rows.
+    """
+    g = _groups(group_cols)
+    counts = score_counts(df, g, label_col, score_col).withColumn("__down", -F.col(score_col))
+    at_least = running_sums(counts, g, ["__down"], ["p", "n"])
+    totals = counts.groupBy(*g).agg(F.sum("p").alias("positives"))
+    predicted = F.col("cum_p") + F.col("cum_n")
+    some = F.nullif("positives", F.lit(0))
+    steps = at_least.join(totals, g).select(
+        *g, (2 * F.col("cum_p") / (predicted + some)).alias("f1"), F.col(score_col).alias("threshold"),
+        (F.col("cum_p") / predicted).alias("precision"), (F.col("cum_p") / some).alias("recall"),
+        (F.col("cum_p") / predicted * F.col("p") / some).alias("step"))
+    best = steps.groupBy(*g).agg(F.max(F.when(F.col("f1").isNotNull(), F.struct("f1", "threshold", "precision", "recall"))).alias("b"),
+                                 F.sum("step").alias("average_precision"))
+    return best.select(*g, "b.threshold", "b.precision", "b.recall", "b.f1", "average_precision")
+
+
+def worst_mistakes(outputs: DataFrame, reviews: DataFrame, most: int = 50) -> DataFrame:
+    """The ``most`` wrong predictions per run with the largest gap between score and label, with the review's text.
+
+    An id with several texts shows the longest one (ties: the first by code points).
+    """
+    wrong = outputs.where(F.col("label").isNotNull() & (F.col("label") != F.col("prediction"))).select(
+        "run_id", "id", "label", "score").distinct().withColumn("margin", F.round(F.abs(F.col("score") - F.col("label")), 6))
+    order = Window.partitionBy("run_id").orderBy(F.desc("margin"), "id", "label", "score")
+    top = wrong.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    texts = reviews.where("review IS NOT NULL").join(top.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
+        F.min(F.struct((-F.length("review")).alias("size"), "review"))["review"].alias("review"))
+    return top.join(texts, "id", "left").select("run_id", "rank", "id", "label", "score", "margin", "review")

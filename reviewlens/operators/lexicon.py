@@ -62,6 +62,7 @@ def with_polarity(df: DataFrame, text: Column, lexicon: dict[str, float], output
     the per-token step, so scoring stays linear in the document length.
     """
     lex = _json_map({k.lower(): float(v) for k, v in lexicon.items()})
+    terms = sorted({k.lower() for k in lexicon})
     degree = _json_map({**{w: DEGREE_STEP for w in INTENSIFIERS}, **{w: -DEGREE_STEP for w in SOFTENERS}})
     negations = F.array(*[F.lit(w) for w in NEGATION_CUES])
 
@@ -77,7 +78,9 @@ def with_polarity(df: DataFrame, text: Column, lexicon: dict[str, float], output
 
     def lookup(low: Column) -> Column:
         stripped = F.regexp_replace(low, r"^\p{Punct}+|\p{Punct}+$", "")
-        return F.coalesce(F.try_element_at(lex, low), F.try_element_at(lex, stripped), F.lit(0.0))
+        # Membership is a hash lookup; only the few words that are terms search the map.
+        return (F.when(low.isin(terms), F.try_element_at(lex, low))
+                .when(stripped.isin(terms), F.try_element_at(lex, stripped)).otherwise(0.0))
 
     def previous(i: Column, back: int) -> Column:
         pos = i + 1 - back

@@ -35,18 +35,6 @@ from reviewlens.operators.stages import (
 )
 
 
-# Rows per partition when fitting: each optimiser pass aggregates one dense
-# gradient (2^20 doubles) per partition, so partitions should carry real work.
-ROWS_PER_FIT_PARTITION = 50_000
-
-
-def fit_partitions(df: DataFrame, rows: int) -> DataFrame:
-    """Coalesce (no shuffle) to about one partition per ``ROWS_PER_FIT_PARTITION`` rows."""
-    current = df.rdd.getNumPartitions()
-    wanted = max(1, min(current, -(-rows // ROWS_PER_FIT_PARTITION)))
-    return df.coalesce(wanted) if wanted < current else df
-
-
 @dataclass
 class Chain:
     """Stateless ``prep`` stages, a learnable ``tail`` pipeline and its candidate grid."""
@@ -69,10 +57,9 @@ class Chain:
         """
         prepared = self.prepare(df)
         if self.prep:
-            prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+            prepared = prepared.select("label", *self.keep_cols).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            training = fit_partitions(prepared, prepared.count())
-            fitted = self.tail.fit(training, self.grid[candidate]) if self.grid else self.tail.fit(training)
+            fitted = self.tail.fit(prepared, self.grid[candidate]) if self.grid else self.tail.fit(prepared)
         finally:
             if self.prep:
                 prepared.unpersist()

@@ -67,7 +67,6 @@ def assign_folds(df: DataFrame, num_folds: int = 3, seed: int = 7, id_col: str =
     return df.withColumn(fold_col, F.pmod(unit_hash(f"fold{seed}", key), F.lit(num_folds)).cast("int"))
 
 
-_TARGET_ROWS_PER_BUCKET = 2_000_000
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -92,34 +91,24 @@ def exact_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42,
     distinct.withColumn("__uid", F.monotonically_increasing_id()).write.parquet(path)
     stored = spark.read.parquet(path)
 
-    stats = stored.agg(F.sum("__m").alias("n"), F.count(F.lit(1)).alias("d")).first()
-    n, d = int(stats["n"] or 0), int(stats["d"] or 0)
+    n = int(stored.agg(F.sum("__m")).first()[0] or 0)
     k = exact_ceil(n, test_fraction)
-    buckets = max(1, min(4096, -(-d // _TARGET_ROWS_PER_BUCKET)))
 
-    keys = stored.select("__uid", "__h", "__m", F.lit(0).alias("__g"))
-    ranked = running_sums(keys, ["__g"], ["__h", "__uid"], ["__m"], buckets=max(buckets, 2))
+    # The order key is a uniform hash, so its leading 12 bits cut the rows into even ranges.
+    keys = stored.select("__uid", "__h", "__m", F.lit(0).alias("__g"), F.shiftright("__h", 52).alias("__bucket"))
+    ranked = running_sums(keys, ["__g"], ["__h", "__uid"], ["__m"])
     decisions = ranked.select(
         "__uid",
         F.least(F.greatest(F.lit(k) - (F.col("cum___m") - F.col("__m")), F.lit(0)), F.col("__m")).alias("__t"),
     )
     joined = stored.join(decisions, "__uid", "inner")
 
-    def emit(frame: DataFrame, copy_index) -> DataFrame:
-        return frame.select(
-            *cols,
-            F.when(copy_index < F.col("__t"), F.lit(SIDE_TEST)).otherwise(F.lit(SIDE_TRAIN)).alias(side_col),
-        )
-
-    few = joined.filter(F.col("__m") <= _COPIES_PER_CHUNK).withColumn(
-        "__i", F.explode(F.sequence(F.lit(0), F.col("__m") - 1))
-    )
     chunk = F.lit(_COPIES_PER_CHUNK)
-    many = (
-        joined.filter(F.col("__m") > _COPIES_PER_CHUNK)
-        .withColumn("__c", F.explode(F.sequence(F.lit(0), F.ceil(F.col("__m") / chunk).cast("long") - 1)))
+    copies = (
+        joined.withColumn("__c", F.explode(F.sequence(F.lit(0), F.ceil(F.col("__m") / chunk).cast("long") - 1)))
         .repartition("__uid", "__c")
         .withColumn("__i", F.explode(F.sequence(
             F.col("__c") * chunk, F.least((F.col("__c") + 1) * chunk, F.col("__m")) - 1)))
     )
-    return emit(few, F.col("__i")).unionByName(emit(many, F.col("__i")))
+    side = F.when(F.col("__i") < F.col("__t"), F.lit(SIDE_TEST)).otherwise(F.lit(SIDE_TRAIN))
+    return copies.select(*cols, side.alias(side_col))

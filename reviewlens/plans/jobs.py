@@ -108,10 +108,11 @@ def train_and_predict_files(
     algorithm: str = "sentimental",
     stop_words: list[str] | None = None,
     epoch: int | None = None,
+    label_col: str = "label",
 ) -> RunOutput:
     """The default run from review files: the model name is checked before anything is read."""
     choose_chain(algorithm, list(stop_words or []))
-    labeled = readers.read_labeled_tsv(spark, labeled_path)
+    labeled = readers.read_labeled_tsv(spark, labeled_path, label_col=label_col)
     unlabeled = readers.read_unlabeled_tsv(spark, unlabeled_path)
     return train_and_predict(spark, labeled, unlabeled, output_path, work_folder, algorithm, stop_words, epoch)
 
@@ -155,9 +156,10 @@ def train_and_evaluate_files(
     algorithm: str = "sentimental",
     stop_words: list[str] | None = None,
     epoch: int | None = None,
+    label_col: str = "label",
 ) -> RunOutput:
     choose_chain(algorithm, list(stop_words or []))
-    labeled = readers.read_labeled_tsv(spark, labeled_path)
+    labeled = readers.read_labeled_tsv(spark, labeled_path, label_col=label_col)
     unlabeled = readers.read_unlabeled_tsv(spark, unlabeled_path)
     return train_and_evaluate(spark, labeled, unlabeled, output_path, work_folder, algorithm, stop_words, epoch)
 

@@ -77,6 +77,16 @@ def auc_from_scores(spark, folder):
     return E.auc_from_scores(model_outputs(spark, folder))
 
 
+def choose_threshold(spark, folder):
+    """Per run: the score with the best F1, with its precision and recall, and the average precision."""
+    return E.choose_threshold(model_outputs(spark, folder))
+
+
+def misclassified_reviews(spark, folder):
+    """Per run: the 50 reviews it got wrong with the most confidence, with their text."""
+    return E.worst_mistakes(model_outputs(spark, folder), labeled(spark, folder), 50)
+
+
 def auc_from_predictions(spark, folder):
     """Per run: area under ROC of the 0/1 predictions, (TP/P + TN/N) / 2."""
     return E.auc_from_predictions(model_outputs(spark, folder))
@@ -224,6 +234,15 @@ def tokenize_social(spark, folder):
     return _reviews(spark, folder).select("id", T.tokenize_social(F.col("review")).alias("tokens"))
 
 
+CUSTOM_TOKEN = r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*|[.:;!?]"
+
+
+def tokenize_custom(spark, folder, pattern=CUSTOM_TOKEN):
+    """Tokens by a regular expression that the user supplies, with negation marked."""
+    spark.range(1).select(F.regexp_extract_all(F.lit("a"), F.lit(pattern), 0)).collect()  # an invalid pattern fails here
+    return _reviews(spark, folder).select("id", T.mark_negation(T.tokenize_pattern(F.col("review"), pattern)).alias("tokens"))
+
+
 def tokenize_words(spark, folder):
     """Each review cut into Treebank-style word tokens."""
     return _reviews(spark, folder).select("id", T.tokenize_words(F.col("review")).alias("tokens"))
