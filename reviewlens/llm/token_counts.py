@@ -13,6 +13,7 @@ made of the tables of its words, and those are kept for words seen before.
 from __future__ import annotations
 
 import re
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -46,7 +47,12 @@ class PrefixCounter(dict):
         ends: dict[str, set[int]] = {}
         for piece in self.pieces:
             ends.setdefault(piece[-2:], set()).add(len(piece))
-        self.lengths = {end: sorted(sizes, reverse=True) for end, sizes in ends.items()}
+        self.lengths = {end: sorted(sizes | {1}, reverse=True) for end, sizes in ends.items()}
+        # Marks that no piece has after a letter: what follows from there on is encoded apart from the letters.
+        crossed = {b for piece in self.pieces for a, b in zip(piece, piece[1:]) if a.isalpha()}
+        marks = "".join(c for c in string.punctuation if c not in crossed)
+        self.closing = re.compile(rf"(?<=[^\W\d_])[{re.escape(marks)}]") if marks else re.compile(r"(?!)")
+        self.endings: dict[str, np.ndarray] = {}
         self.apart: dict[tuple[str, str], bool] = {}
 
     def stay_apart(self, left: str, right: str) -> bool:
@@ -65,7 +71,7 @@ class PrefixCounter(dict):
         count, last = [0] * (size + 1), [""] * (size + 1)
         pieces, apart, lengths = self.pieces, self.stay_apart, self.lengths
         for end in range(1, size + 1):
-            for length in (*lengths.get(text[max(0, end - 2):end], ()), 1):
+            for length in lengths.get(text[max(0, end - 2):end], (1,)):
                 start = end - length
                 piece = text[start:end] if start >= 0 else ""
                 if piece in pieces and (apart(last[start], piece) if last[start] else self.whole(piece)):
@@ -83,8 +89,24 @@ class PrefixCounter(dict):
             found = self.apart["", piece] = got[-1:] == [piece]
         return found
 
+    def ending(self, text: str) -> np.ndarray:
+        """Counts at the prefixes of what follows the letters of a word."""
+        found = self.endings.get(text)
+        if found is None:
+            if len(self.endings) >= self.max_words // 4:
+                self.endings.clear()
+            found = self.counts(text.replace(" ", SPACE))
+            if len(text) <= _WORD_CHARS_KEPT:
+                self.endings[text] = found
+        return found
+
     def __missing__(self, word: str) -> bytes:
-        table = self.counts(SPACE + word.replace(" ", SPACE)).tobytes()
+        mark = self.closing.search(word)
+        if mark:
+            start = np.frombuffer(self[word[:mark.start()]], dtype="<u4")
+            table = start.tobytes() + (self.ending(word[mark.start():]) + start[-1]).tobytes()
+        else:
+            table = self.counts(SPACE + word.replace(" ", SPACE)).tobytes()
         if len(word) <= _WORD_CHARS_KEPT:
             if len(self) >= self.max_words:
                 self.clear()
