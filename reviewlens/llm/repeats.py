@@ -32,6 +32,7 @@ LEAD = 32
 WINDOW = LENGTH - LEAD + 1
 BEFORE = WINDOW - 1  # bytes before an anchor that a string holding it can reach
 AROUND = BEFORE + LENGTH
+BLOCK = 8  # strings at so many neighbouring places are compared across tables by what they have in common first
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
@@ -157,7 +158,8 @@ def by_lead(batches: Iterator[pd.DataFrame], most: int = 40_000) -> Iterator[tup
 def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From surroundings sorted by ``lead``, ``id`` and ``place``: runs of places where a string starts that stands earlier.
 
-    Strings that are the first in their table, but whose lead may go on in another one, come out with a ``key`` instead.
+    Strings that are the first in their table, but whose lead may go on in another one, come out in blocks instead: ``core``
+    is a hash of the bytes that all strings of a block hold, ``keys`` and ``starts`` are the hashes and places of its strings.
     """
     for rows, before, after in by_lead(batches):
         yield from compared_rows(rows, before, after)
@@ -167,7 +169,9 @@ def compared_rows(batch: pd.DataFrame, before: bool, after: bool) -> Iterator[pd
     lead, ids, place = (batch[c].to_numpy() for c in ("lead", "id", "place"))
     near = np.frombuffer(b"".join(batch["near"]), np.uint8).reshape(len(batch), AROUND).astype(np.uint64) + np.uint64(1)
     at = np.arange(WINDOW)
-    keys = joined(doubled(near, 1, LENGTH), joined(lead.view(np.uint64)[:, None], at.astype(np.uint64)[None, :]))
+    half = doubled(near, 1, LENGTH // 2)
+    place_key = joined(lead.view(np.uint64)[:, None], at.astype(np.uint64)[None, :])
+    keys = joined(doubled(half, LENGTH // 2, LENGTH), place_key)
     left, right = batch["left"].to_numpy()[:, None], batch["right"].to_numpy()[:, None]
     row, offset = np.nonzero((at >= BEFORE - left) & (at + LENGTH <= BEFORE + right))
     keys = keys[row, offset]
@@ -180,10 +184,19 @@ def compared_rows(batch: pd.DataFrame, before: bool, after: bool) -> Iterator[pd
     turns = np.diff(repeats, axis=1)
     (rows, begin), (_, end) = np.nonzero(turns == 1), np.nonzero(turns == -1)
     origin = place - BEFORE
-    yield pd.DataFrame({"id": ids[rows], "first": origin[rows] + begin, "last": origin[rows] + end - 1, "key": pd.array([None] * len(rows), "Int64")})
+    yield pd.DataFrame({"id": ids[rows], "first": origin[rows] + begin, "last": origin[rows] + end - 1,
+                        "core": pd.array([None] * len(rows), "Int64"), "keys": None, "starts": None})
     border = (before & (lead == lead[0]) | after & (lead == lead[-1]))[row] & (repeats[row, offset + 1] == 0)
-    starts = origin[row[border]] + offset[border]
-    yield pd.DataFrame({"id": ids[row[border]], "first": starts, "last": starts, "key": pd.array(keys[border].view(np.int64), "Int64")})
+    row, offset, keys = row[border], offset[border], keys[border].view(np.int64)
+    if len(row):
+        block = offset // BLOCK
+        begin = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (block[1:] != block[:-1]))))
+        row_of, block = row[begin], block[begin]
+        common = doubled(half, LENGTH // 2, LENGTH - BLOCK + 1)[row_of, block * BLOCK + BLOCK - 1]
+        starts = origin[row] + offset
+        yield pd.DataFrame({"id": ids[row_of], "first": starts[begin], "last": starts[begin],
+                            "core": pd.array(joined(common, place_key[row_of, block * BLOCK]).view(np.int64), "Int64"),
+                            "keys": np.split(keys, begin[1:]), "starts": np.split(starts, begin[1:])})
 
 
 def repeated_starts(texts: DataFrame) -> DataFrame:
@@ -199,12 +212,15 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
         surroundings, "lead long, id long, place long, left int, right int, near binary"), "surroundings")
     order = ["lead", "id", "place"]
     runs = saved(around.repartitionByRange(*order).sortWithinPartitions(*order)
-                 .mapInPandas(compared, "id long, first long, last long, key long"), "repeated-strings")
-    border = runs.where("key IS NOT NULL")
+                 .mapInPandas(compared, "id long, first long, last long, core long, keys array<long>, starts array<long>"), "repeated-strings")
+    blocks = runs.where("core IS NOT NULL")
+    shared = blocks.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
+    border = blocks.join(shared, "core", "left_semi").select("id", F.explode(F.arrays_zip("keys", "starts")).alias("s")).select(
+        "id", F.col("s.starts").alias("first"), F.col("s.starts").alias("last"), F.col("s.keys").alias("key"))
     start = F.struct("id", "first")
     earliest = border.groupBy("key").agg(F.min(start).alias("start"), F.count("*").alias("n")).where("n > 1")
     across = border.join(earliest, "key").where(start != F.col("start")).select("id", "first", "last")
-    return whole.union(runs.where("key IS NULL").select("id", "first", "last")).union(across)
+    return whole.union(runs.where("core IS NULL").select("id", "first", "last")).union(across)
 
 
 def cut_repeats(text: bytes, runs) -> tuple[int, int, str]:
