@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.plans.ordered import add_range_bucket, previous_values, running_sums
+from reviewlens.plans.ordered import add_range_bucket, join_per_group, previous_values, running_sums
 
 # Default class names by ascending class position, kept for continuity with
 # earlier reports (so class 0.0 is reported as "positive"); pass explicit names
@@ -209,7 +209,7 @@ def roc_points(df: DataFrame, group_cols=("run_id",), label_col="label", score_c
         F.sum("p").alias("pos_total"), F.sum("n").alias("neg_total"), F.count(F.lit(1)).alias("m"),
         F.max("score").alias("top"), F.min("score").alias("bottom"),
     )
-    pts = asc.join(totals, g, "inner").select(
+    pts = join_per_group(asc, totals, g, "score").select(
         *g, "score", "__bucket", "pos_total", "neg_total", "m", "top",
         (F.col("pos_total") - F.col("cum_p") + F.col("p")).alias("tp"),
         (F.col("neg_total") - F.col("cum_n") + F.col("n")).alias("fp"),
@@ -227,7 +227,7 @@ def roc_points(df: DataFrame, group_cols=("run_id",), label_col="label", score_c
         F.count(F.lit(1)).alias("K"),
         F.max_by(F.col("fp"), F.col("score")).alias("first_fp"),
     )
-    out = numbered.join(kept_total, g, "inner")
+    out = join_per_group(numbered, kept_total, g, "score")
     shift = F.when(F.col("first_fp") > 0, 1).otherwise(0)
     points = out.select(
         *g,
@@ -256,25 +256,11 @@ def roc_curve(df: DataFrame, group_cols=("run_id",), label_col="label", score_co
 def roc_area(df: DataFrame, group_cols=("run_id",), label_col="label", score_col="score") -> DataFrame:
     """Trapezoid area under the ROC points.
 
-    Dropped collinear points add no area, so the sum runs over every distinct
-    score: the segment ending at threshold s_j spans fpr n_j / N and its mean
-    height is (2 TP_j - p_j) / (2 P).
+    Dropped collinear points add no area, and the trapezoids over all distinct scores
+    add up to the area that counts ties one half.
     """
     g = _groups(group_cols)
-    counts = running_sums(score_counts(df, g, label_col, score_col), g, ["score"], ["p"])
-    totals = counts.groupBy(*g).agg(F.sum("p").alias("pos_total"), F.sum("n").alias("neg_total"))
-    seg = counts.join(totals, g, "inner").select(
-        *g, "pos_total", "neg_total",
-        (F.col("n").cast("double") * (2 * (F.col("pos_total") - F.col("cum_p") + F.col("p")) - F.col("p"))).alias("__twice_area"),
-    )
-    return seg.groupBy(*g).agg(
-        F.sum("__twice_area").alias("__a"), F.first("pos_total").alias("pos_total"),
-        F.first("neg_total").alias("neg_total"),
-    ).select(
-        *g,
-        F.when((F.col("pos_total") > 0) & (F.col("neg_total") > 0),
-               F.col("__a") / (2.0 * F.col("pos_total") * F.col("neg_total"))).alias("auc"),
-    )
+    return auc_from_scores(df, g, label_col, score_col).select(*g, "auc")
 
 
 def auc_binned(
@@ -296,7 +282,7 @@ def auc_binned(
     grouping = F.floor(F.col("m") / num_bins)
     # Rank from the top, 0-based, then the bin of `grouping` consecutive scores.
     desc_rank = F.col("m") - F.col("cum_one")
-    binned = ranked.join(totals, g, "inner").select(
+    binned = join_per_group(ranked, totals, g, "score").select(
         *g, "p", "n", "pos_total", "neg_total",
         F.when(grouping >= 2, F.floor(desc_rank / grouping)).otherwise(desc_rank).alias("bin"),
     ).groupBy(*g, "bin").agg(
@@ -371,7 +357,7 @@ def choose_threshold(df: DataFrame, group_cols=("run_id",), label_col="label", s
     totals = counts.groupBy(*g).agg(F.sum("p").alias("positives"))
     predicted = F.col("cum_p") + F.col("cum_n")
     some = F.nullif("positives", F.lit(0))
-    steps = at_least.join(totals, g).select(
+    steps = join_per_group(at_least, totals, g, "__down").select(
         *g, (2 * F.col("cum_p") / (predicted + some)).alias("f1"), F.col(score_col).alias("threshold"),
         (F.col("cum_p") / predicted).alias("precision"), (F.col("cum_p") / some).alias("recall"),
         (F.col("cum_p") / predicted * F.col("p") / some).alias("step"))
