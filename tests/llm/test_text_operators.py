@@ -95,6 +95,31 @@ def test_repeated_passages_match_brute_force(docs, prose):
         assert tuple(got[i]) == (i, len(data), int(gone.sum()), spans, hashlib.sha256(left).hexdigest())
 
 
+def test_repeats_are_found_across_many_small_partitions(spark):
+    """A passage that stands in every text, between words of its own, is found however its copies are dealt out."""
+    draw = random.Random(8)
+    passage = "".join(draw.choices("abcdefgh ", k=260))
+    texts = ["".join(draw.choices("ijklmnop ", k=150)) + passage[i % 3:] + "".join(draw.choices("qrstuvwx ", k=150)) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "23"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        got = by_id(remove_repeats(docs))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    seen = set()
+    for i, text in enumerate(texts):
+        gone = set()
+        for at in range(len(text) - LENGTH + 1):
+            if text[at:at + LENGTH] in seen:
+                gone.update(range(at, at + LENGTH))
+            seen.add(text[at:at + LENGTH])
+        assert got[i].n_removed == len(gone)
+
+
 def test_token_counts_hold_at_every_prefix(tokenizers, prose):
     counter = PrefixCounter(os.path.join(tokenizers, "piece_bpe_32k.model"))
     odd = ["  two  spaces ", "a\n\n b\t", "中文 text 😀", "</s><unk> <0x0A>", "▁ mark", " x  y"]
