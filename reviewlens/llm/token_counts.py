@@ -33,6 +33,7 @@ class PrefixCounter(dict):
     """
 
     def __init__(self, model_file: str, max_words: int = 600_000):
+        import ahocorasick
         import sentencepiece
 
         super().__init__()
@@ -44,10 +45,10 @@ class PrefixCounter(dict):
         self.pieces = {sp.id_to_piece(i) for i in usable}
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("the model has pieces that reach over a space")
-        ends: dict[str, set[int]] = {}
+        self.endings_at = ahocorasick.Automaton()  # all pieces that end at each character of a text, longest first
         for piece in self.pieces:
-            ends.setdefault(piece[-2:], set()).add(len(piece))
-        self.lengths = {end: sorted(sizes | {1}, reverse=True) for end, sizes in ends.items()}
+            self.endings_at.add_word(piece, (len(piece), piece))
+        self.endings_at.make_automaton()
         # Marks that no piece has after a letter: what follows from there on is encoded apart from the letters.
         crossed = {b for piece in self.pieces for a, b in zip(piece, piece[1:]) if a.isalpha()}
         marks = "".join(c for c in string.punctuation if c not in crossed)
@@ -56,38 +57,41 @@ class PrefixCounter(dict):
         self.apart: dict[tuple[str, str], bool] = {}
 
     def stay_apart(self, left: str, right: str) -> bool:
-        """Whether the merges leave ``left`` and ``right`` as two pieces; a line break before them keeps out the leading space."""
-        found = self.apart.get((left, right))
-        if found is None:
-            if len(self.apart) >= 4 * self.max_words:
-                self.apart.clear()
-            got = self.model.encode("\n" + (left + right).replace(SPACE, " "), out_type=str)
-            found = self.apart[left, right] = got[-2:] == [left, right]
+        """Whether the merges leave ``left`` and ``right`` as two pieces, or make ``right`` when nothing is on its left.
+
+        A line break before them keeps out the leading space.
+        """
+        if len(self.apart) >= 4 * self.max_words:
+            self.apart.clear()
+        got = self.model.encode("\n" + (left + right).replace(SPACE, " "), out_type=str)
+        found = self.apart[left, right] = got[-2:] == [left, right] if left else got[-1:] == [right]
         return found
 
     def counts(self, text: str) -> np.ndarray:
         """Counts at the prefixes of 1, 2, ... characters of ``text``, in which spaces are written as the model writes them."""
-        size = len(text)
-        count, last = [0] * (size + 1), [""] * (size + 1)
-        pieces, apart, lengths = self.pieces, self.stay_apart, self.lengths
-        for end in range(1, size + 1):
-            for length in lengths.get(text[max(0, end - 2):end], (1,)):
-                start = end - length
-                piece = text[start:end] if start >= 0 else ""
-                if piece in pieces and (apart(last[start], piece) if last[start] else self.whole(piece)):
-                    count[end], last[end] = count[start] + 1, piece
-                    break
-            else:  # a character without a piece of its own is written as its bytes
-                count[end] = count[end - 1] + len(text[end - 1].encode("utf-8", "replace"))
+        count, last, done = [0], [""], 0
+        known = self.apart.get
+        for at, (length, piece) in self.endings_at.iter(text):
+            if at < done:  # a longer piece ends here already
+                continue
+            if at > done:
+                self.spell(text[done:at], count, last)
+                done = at
+            left = last[at + 1 - length]
+            apart = known((left, piece))
+            if apart or apart is None and self.stay_apart(left, piece):
+                count.append(count[at + 1 - length] + 1)
+                last.append(piece)
+                done += 1
+        self.spell(text[done:], count, last)
         return np.array(count[1:], dtype="<u4")
 
-    def whole(self, piece: str) -> bool:
-        """Whether the merges make ``piece`` when it stands alone."""
-        found = self.apart.get(("", piece))
-        if found is None:
-            got = self.model.encode("\n" + piece.replace(SPACE, " "), out_type=str)
-            found = self.apart["", piece] = got[-1:] == [piece]
-        return found
+    @staticmethod
+    def spell(chars: str, count: list[int], last: list[str]) -> None:
+        """Go on with characters that no piece ends with: they are written as their bytes."""
+        for char in chars:
+            count.append(count[-1] + len(char.encode("utf-8", "replace")))
+            last.append("")
 
     def ending(self, text: str) -> np.ndarray:
         """Counts at the prefixes of what follows the letters of a word."""
