@@ -378,3 +378,28 @@ def worst_mistakes(outputs: DataFrame, reviews: DataFrame, most: int = 50) -> Da
     texts = reviews.where("review IS NOT NULL").join(top.select("id").distinct(), "id", "left_semi").groupBy("id").agg(
         F.min(F.struct((-F.length("review")).alias("size"), "review"))["review"].alias("review"))
     return top.join(texts, "id", "left").select("run_id", "rank", "id", "label", "score", "margin", "review")
+
+
+CHI_SQUARE_5_PERCENT = 3.841
+
+
+def compare_runs(df: DataFrame) -> DataFrame:
+    """McNemar's test for each pair of runs: is one right more often on the ids both scored, or only by chance?
+
+    A run is right on an id if all its rows for it are. Ids on which the same runs are right and wrong
+    are counted together before runs are paired, so pairing does not grow with the number of ids.
+    """
+    judged = _labelled(df, "label").groupBy("id", "run_id").agg(F.bool_and(F.col("label") == F.col("prediction")).alias("hit"))
+    patterns = judged.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("run_id", "hit"))).alias("runs")).groupBy("runs").agg(
+        F.count(F.lit(1)).alias("n"))
+    pairs = patterns.select("n", "runs", F.explode("runs").alias("a")).select("n", "a", F.explode("runs").alias("b")).where("a.run_id < b.run_id")
+
+    def ids_where(condition: str):
+        return F.sum(F.when(F.expr(condition), F.col("n")).otherwise(0))
+
+    counts = pairs.groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(
+        ids_where("a.hit AND b.hit").alias("both_right"), ids_where("a.hit AND NOT b.hit").alias("only_a_right"),
+        ids_where("b.hit AND NOT a.hit").alias("only_b_right"), ids_where("NOT a.hit AND NOT b.hit").alias("both_wrong"))
+    a, b = F.col("only_a_right"), F.col("only_b_right")
+    tested = counts.withColumn("statistic", F.when(a + b > 0, F.pow((a - b).cast("double"), F.lit(2.0)) / (a + b)))
+    return tested.withColumn("better", F.when(F.col("statistic") > CHI_SQUARE_5_PERCENT, F.when(a > b, F.col("run_a")).otherwise(F.col("run_b"))))

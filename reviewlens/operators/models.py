@@ -24,7 +24,7 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.features import DEFAULT_NUM_FEATURES, DEFAULT_VOCABULARY_SIZE, VocabularyTfidf
+from reviewlens.operators.features import DEFAULT_NUM_FEATURES, DEFAULT_VOCABULARY_SIZE, VocabularyTfidf, vocabulary_of
 from reviewlens.session import spread
 from reviewlens.operators.stages import (
     MarkupStripper,
@@ -213,3 +213,24 @@ def perceptron(num_inputs: int, hidden=(200, 100), max_iter: int = 1000, seed: i
     return MultilayerPerceptronClassifier(
         featuresCol="features", labelCol="label", layers=[num_inputs, *hidden, 2], maxIter=max_iter, seed=seed
     )
+
+
+def influential_terms(df: DataFrame, reg_param: float = 0.1, vocab_size: int = DEFAULT_VOCABULARY_SIZE) -> DataFrame:
+    """How strongly each vocabulary term speaks for class 1: its coefficient in a logistic regression on TF-IDF.
+
+    ``df`` has ``tokens`` and a ``label`` of 0 or 1. Returns ``term``, the rows of each class that hold it
+    (``n_positive``, ``n_negative``) and ``weight``; nothing if no row has a token.
+    """
+    tokens = F.coalesce("tokens", F.array().cast("array<string>"))
+    rows = df.select("label", tokens.alias("tokens")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        vectorizer = VocabularyTfidf(inputCol="tokens", outputCol="features", vocabSize=vocab_size).fit(rows)
+        terms = [term for term in vocabulary_of(vectorizer) if term]
+        fitted = LogisticRegression(regParam=reg_param).fit(vectorizer.transform(rows)) if terms else None
+    finally:
+        rows.unpersist()
+    weights = df.sparkSession.createDataFrame(
+        list(zip(terms, fitted.coefficients.toArray().tolist())) if fitted else [], "term string, weight double")
+    held = df.select("label", F.explode(F.array_distinct("tokens")).alias("term")).groupBy("term").agg(
+        F.count_if(F.col("label") == 1.0).alias("n_positive"), F.count_if(F.col("label") == 0.0).alias("n_negative"))
+    return held.join(weights, "term").select("term", "n_positive", "n_negative", "weight")

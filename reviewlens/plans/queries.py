@@ -30,6 +30,7 @@ from reviewlens.operators.models import (
     sentiment_chain,
     vector_lr_chain,
 )
+from reviewlens.operators.models import influential_terms as term_influence
 from reviewlens.operators.splits import exact_split as exact_split_rows
 from reviewlens.operators.splits import holdout_split as holdout_rows
 from reviewlens.operators.splits import sample_by_id
@@ -82,6 +83,11 @@ def choose_threshold(spark, folder):
     return E.choose_threshold(model_outputs(spark, folder))
 
 
+def compare_runs(spark, folder):
+    """Per pair of runs: on how many reviews each is right, and which is better beyond chance."""
+    return E.compare_runs(model_outputs(spark, folder))
+
+
 def misclassified_reviews(spark, folder):
     """Per run: the 50 reviews it got wrong with the most confidence, with their text."""
     return E.worst_mistakes(model_outputs(spark, folder), labeled(spark, folder), 50)
@@ -402,6 +408,13 @@ def random_forest(spark, folder):
     return score(model, unlabeled(spark, folder), ["id"]).select("id", "probability", "prediction")
 
 
+def influential_terms(spark, folder):
+    """Per vocabulary term: the reviews of each class that hold it and how strongly it speaks for a positive one."""
+    rows = training(spark, folder)
+    tokens = T.tokenize_whitespace(F.lower(T.strip_html(F.col("review"))))
+    return term_influence(rows.select("label", T.remove_stopwords(tokens, stop_words(spark, folder)).alias("tokens")))
+
+
 def _score_corpus_chain(spark, folder):
     return sentiment_chain(stop_words(spark, folder), tokenizers=("whitespace",), reg_params=(0.1,))
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.ml import PipelineModel
 
-from reviewlens.operators.models import baseline_chain, forest_chain, score, sentiment_chain, vector_lr_chain
+from reviewlens.operators.models import baseline_chain, forest_chain, influential_terms, score, sentiment_chain, vector_lr_chain
 from reviewlens.operators.tuning import cross_validate
 from reviewlens.plans import jobs, queries
 
@@ -66,6 +66,20 @@ def test_vocabulary_is_fitted_on_training_rows_only(spark):
     assert held_out_word not in vocab and "great" in vocab
 
 
+def test_term_weights_follow_the_class_and_change_sign_with_it(spark):
+    # Made-up tokens: one term for each class, one for both, and a row without tokens.
+    rows = [(1.0, ["great", "film"])] * 30 + [(0.0, ["awful", "film", "film"])] * 20 + [(0.0, None), (1.0, [])]
+    df = spark.createDataFrame(rows, "label double, tokens array<string>")
+    found = {r["term"]: r for r in influential_terms(df).collect()}
+    swapped = {r["term"]: r for r in influential_terms(df.selectExpr("1 - label AS label", "tokens")).collect()}
+    assert found.keys() == {"great", "awful", "film"}
+    assert found["great"]["weight"] > 0 > found["awful"]["weight"]
+    assert (found["film"]["n_positive"], found["film"]["n_negative"]) == (30, 20)
+    for term, row in found.items():
+        assert swapped[term]["weight"] == pytest.approx(-row["weight"], abs=1e-4)
+    assert influential_terms(df.limit(0)).count() == 0
+
+
 def test_saved_model_reloads_with_equal_output(spark, workdir):
     train = jobs.training_rows(corpus(spark))
     model = sentiment_chain(["the"], tokenizers=("social",)).fit(train)
