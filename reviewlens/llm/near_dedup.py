@@ -130,7 +130,8 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         read = lru_cache(maxsize=64)(runs)
         return pd.Series([aligned_share(read(a), read(b), least) >= least for a, b in zip(left, right)], dtype=bool)
 
-    members = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
+    # Written first, so that Spark knows how small the ids are before it decides whether all texts must be shuffled.
+    members = saved(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id"), "compared-ids")
     needed = saved(texts.join(members, "id", "left_semi"), "compared-texts")
     left = needed.select(F.col("id").alias("a"), F.col("text").alias("left"))
     right = needed.select(F.col("id").alias("b"), F.col("text").alias("right"))
