@@ -4,9 +4,11 @@ A text is its runs of five words, each labelled with how often it has occurred
 before. A sketch takes the few runs with the smallest hashes and keeps them in
 text order, so texts share a sketch when they share runs in the same order:
 likely for edited copies, unlikely for texts that share a passage. Texts that
-share a sketch are compared with the most widely shared text among them, by an
-alignment of their runs within a band. Comparisons grow with the number of
-texts, never with the square of a group.
+share a sketch are first compared with the most widely shared text among them, by
+an alignment of their runs within a band; this joins most classes. Then every two
+texts that share a sketch and are still in different classes are looked at. Parity
+bits of their runs give a lower bound on how many runs differ, so a pair is passed
+over only when it cannot be linked, and the others are aligned.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ SKETCHES = 12
 MINIMA = 3
 #: A text's keys: single sketches, and three in a row, which set apart texts that share no more than a passage.
 DEPTHS = (1, 3)
+#: Texts of one key that a task compares with as many others at a time.
+BLOCK = 512
 _WORDS = re.compile(r"\w+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SALTS = (np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
@@ -101,6 +105,44 @@ def sketch_keys(found: np.ndarray) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def parity_bits(found: np.ndarray) -> bytes:
+    """For each hash value whether an odd number of runs has it; two to four bits a run, a power of two.
+
+    Two texts differ in at least as many runs as in bits.
+    """
+    size = max(64, 1 << (2 * len(found) - 1).bit_length()) if len(found) else 64
+    counts = np.bincount((found >> np.uint64(20)).astype(np.int64) & (size - 1), minlength=size)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def close_pairs(texts: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Pairs of different classes whose parity bits allow a share of ``least``; between two blocks if there are two.
+
+    Bits of a text twice as long are folded to the length of the shorter one.
+    """
+    texts = texts.assign(words=texts["bits"].str.len() // 8)
+    between = (texts["first"] != texts["second"]).any()
+    apart = (1 - least) / (1 + least)
+    found = [np.zeros((0, 2), dtype=np.int64)]
+    for size, own in texts.groupby("words"):
+        rows = np.frombuffer(b"".join(own["bits"]), dtype=np.uint64).reshape(-1, size)
+        longer = texts[texts["words"] == 2 * size]
+        folded = np.frombuffer(b"".join(longer["bits"]), dtype=np.uint64).reshape(-1, 2, size)
+        rows = np.concatenate((rows, folded[:, 0] ^ folded[:, 1]))
+        both = pd.concat((own, longer))
+        ids, n, classes, blocks = (both[c].to_numpy() for c in ("id", "n", "class", "block"))
+        for i in range(len(own)):
+            rest = slice(i + 1, None)
+            open_ = (classes[rest] != classes[i]) & (np.minimum(n[rest], n[i]) >= least * np.maximum(n[rest], n[i]))
+            if between:
+                open_ &= blocks[rest] != blocks[i]
+            at = np.flatnonzero(open_) + i + 1
+            differ = np.bitwise_count(rows[at] ^ rows[i]).sum(axis=1, dtype=np.int64)
+            at = at[differ <= apart * (n[at] + n[i]) + 1e-6]
+            found.append(np.stack((np.minimum(ids[at], ids[i]), np.maximum(ids[at], ids[i])), axis=1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+
 def aligned_share(first: np.ndarray, second: np.ndarray, least: float) -> float:
     """Runs that an alignment of two texts keeps, as a share of all their different runs.
 
@@ -138,8 +180,8 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(alike("left", "right")).select("a", "b")
 
 
-def candidate_pairs(keyed: DataFrame, least: float) -> DataFrame:
-    """Pairs of texts to compare, from ``id``, ``n`` (its runs) and ``keys``: each text with the hub of its keys.
+def hub_pairs(keyed: DataFrame, least: float) -> DataFrame:
+    """Pairs of texts to compare first, from ``id``, ``n`` (its runs) and ``keys``: each text with the hub of its keys.
 
     The hub is the text that shares its keys with most others: an unedited original among its edited copies.
     """
@@ -154,6 +196,23 @@ def candidate_pairs(keyed: DataFrame, least: float) -> DataFrame:
         .select(F.col("id").alias("a"), hub_id.alias("b")).distinct())
 
 
+def remaining_pairs(keyed: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """All pairs ``a < b`` that share a sketch, are in different ``classes`` and may align to ``least``.
+
+    Texts of a very common key are dealt into blocks, and each two blocks are a group of their own.
+    """
+    member = keyed.join(classes, keyed["id"] == classes["node"], "left").select(
+        "id", "n", F.coalesce("component", "id").alias("class"), F.explode(F.slice("keys", 1, SKETCHES)).alias("key"))
+    unsettled = member.groupBy("key").agg(F.count("*").alias("texts"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("texts") / BLOCK)
+    placed = saved(member.join(unsettled, "key").select("key", "id", "n", "class", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).alias("block")),
+                   "unsettled-keys")
+    dealt = placed.join(keyed.select("id", "bits"), "id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    group = ["key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")]
+    return dealt.select("id", "n", "class", "block", "bits", *group).groupBy("key", "first", "second").applyInPandas(
+        lambda texts: close_pairs(texts, least), "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Put every row into a class of near-duplicates: ``id_col``, ``text_id`` and ``class_id``.
 
@@ -163,18 +222,22 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
     only with identical ones. Ids are unique integers; rows without an id are left out.
     """
 
-    @F.pandas_udf("n long, keys array<long>")
+    @F.pandas_udf("n long, keys array<long>, bits binary")
     def sketched(texts: pd.Series) -> pd.DataFrame:
         found = [runs(text) for text in texts]
-        return pd.DataFrame({"n": [len(f) for f in found], "keys": [sketch_keys(f) for f in found]})
+        return pd.DataFrame({"n": [len(f) for f in found], "keys": [sketch_keys(f) for f in found],
+                             "bits": [parity_bits(f) for f in found]})
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).where("id IS NOT NULL")
     rows = saved(texts.select("id", F.xxhash64("text", F.length("text")).alias("h1"), F.md5("text").alias("h2"), sketched("text").alias("s"))
                  .select("id", "h1", "h2", "s.*"), "text-sketches")
     same = saved(rows.groupBy("h1", "h2").agg(F.min("id").alias("text_id")), "distinct-texts")
-    keyed = rows.join(same.select(F.col("text_id").alias("id")), "id", "left_semi").select("id", "n", "keys")
-    pairs = saved(candidate_pairs(keyed, least), "candidate-pairs")
-    classes = components(verified(pairs, texts, least))
+    keyed = rows.join(same.select(F.col("text_id").alias("id")), "id", "left_semi").select("id", "n", "keys", "bits")
+    first = saved(hub_pairs(keyed, least), "hub-pairs")
+    classes = components(verified(first, texts, least))
+    compared = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = saved(remaining_pairs(keyed, classes, least).join(compared, ["a", "b"], "left_anti"), "remaining-pairs")
+    classes = components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(rest, texts, least)))
     member = rows.select("id", "h1", "h2").join(same, ["h1", "h2"])
     return member.join(classes, member["text_id"] == classes["node"], "left").select(
         F.col("id").alias(id_col), "text_id", F.coalesce("component", "text_id").alias("class_id"))

@@ -205,6 +205,30 @@ def test_near_copies_share_a_class(docs, prose):
         assert got[i].class_id == min(linked)
 
 
+def test_no_link_is_lost_in_a_family_of_texts_from_one_template(spark):
+    """Siblings share three quarters of their runs; some pairs share a little more than four fifths, but not with the rest.
+
+    The texts are made up: runs of invented words around a common template.
+    """
+    draw = random.Random(12)
+    template = [f"t{i}" for i in range(250)]
+
+    def own(n):
+        return [f"w{draw.getrandbits(40)}" for _ in range(n)]
+
+    texts = []
+    for _ in range(150):
+        common = own(16)
+        texts += [" ".join(template + common + own(24)) for _ in range(2)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    share = [[len(a & b) / len(a | b) for b in sets] for a in sets]
+    linked = [min(j for j, s in enumerate(row) if s >= 0.8) for row in share]
+    assert linked == [i - i % 2 for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(near_duplicates(docs))
+    assert [got[i].class_id for i in range(300)] == linked
+
+
 def test_languages_are_told_apart(spark, sf001):
     table = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
     model = fit_languages(table.where("doc_id % 3 != 1"), per_language=100)
