@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import saved
@@ -129,6 +129,12 @@ def live_digests(changes: DataFrame, shard_bits: int = 16) -> DataFrame:
     return sorted_shards.mapInPandas(index, "digest binary, keep_id long, group_size long")
 
 
+def text_sha256(text_col: str) -> Column:
+    """Equal for texts that are identical after lower-casing A-Z; null counts as empty."""
+    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    return F.sha2(F.translate(F.coalesce(text_col, F.lit("")), capitals, small).cast("binary"), 256)
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shard_bits: int = 16) -> DataFrame:
     """Decide for every row whether its text stays: of equal texts the row with the largest id does.
 
@@ -137,9 +143,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``kept`` and ``text_sha256``. Ids are integers; rows that repeat an id and a text are
     all kept or all dropped. A null id never stays while a copy has an id, and stays otherwise.
     """
-    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    digest = F.unhex(F.sha2(F.translate(F.coalesce(text_col, F.lit("")), capitals, small).cast("binary"), 256))
-    rows = saved(docs.select(F.col(id_col).cast("long").alias("__id"), digest.alias("digest")), "text-digests")
+    rows = saved(docs.select(F.col(id_col).cast("long").alias("__id"), F.unhex(text_sha256(text_col)).alias("digest")), "text-digests")
     lowest = F.lit(-(2**63)).cast("long")
     changes = rows.select("digest", F.coalesce("__id", lowest).alias("id")).mapInPandas(
         combined, "digest binary, keep_id long, group_size long")

@@ -52,22 +52,23 @@ def by_source(rows: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                most_passes: int = 3, seed: int = 11) -> DataFrame:
+                most_passes: int = 3, seed: int = 11, carried: tuple[str, ...] = ()) -> DataFrame:
     """Decide how often and how much of each document the mix takes.
 
     Returns one row per input row: ``id_col``, ``size`` (words), ``source_size``,
     ``target`` (of its source), ``taken`` (words, repeats counted) and ``copies``
     (whole documents, the last partly taken one rounded). A null text has size 0
     and is never taken; a null source is a source of its own. Keys depend on the id, the text's
-    size and ``seed``, so runs agree; repeated rows are taken one by one.
+    size and ``seed``, so runs agree; repeated rows are taken one by one. Columns named in
+    ``carried`` are returned as well, such as a row number that tells repeated rows apart.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     sized = docs.select(F.col(id_col).alias("__id"), F.col(source_col).alias("source"),
-                        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), F.length(text).alias("chars"))
+                        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), F.length(text).alias("chars"), *carried)
     uniform = (F.pmod(F.xxhash64("__id", "size", F.lit(seed)), F.lit(1 << 52)) + 1) / float((1 << 52) + 1)
     key = -F.log(uniform) / quality(F.col("chars"), F.col("size"))
     rows = saved(sized.select("__id", "source", "size", key.alias("key"),
-                              F.floor(RANGES * (1 - F.exp(-key))).alias("range")), "sized-documents")
+                              F.floor(RANGES * (1 - F.exp(-key))).alias("range"), *carried), "sized-documents")
 
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), most_passes)
     passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
@@ -90,4 +91,4 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         ending.withColumn("part", part)).select(
         F.col("__id").alias(id_col), "size", "source_size", "target",
         (F.col("passes") * F.col("size") + F.col("part")).cast("long").alias("taken"),
-        (F.col("passes") + (2 * F.col("part") > F.col("size")).cast("int")).cast("int").alias("copies"))
+        (F.col("passes") + (2 * F.col("part") > F.col("size")).cast("int")).cast("int").alias("copies"), *carried)
