@@ -194,6 +194,19 @@ def test_license_phrases(spark):
     assert (got[5].base_labels, got[5].labels) == ("", "mit") and 0.8 <= got[5].score < 1
 
 
+def test_license_notices_with_changed_words(spark):
+    header = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    wanted = {
+        header.format("", 3): "gpl-3", header.format("", 2): "gpl-2", header.format("Affero ", 3): "agpl-3", header.format("Lesser ", 3): "lgpl",
+        header.format("", 3).replace("published", "issued").replace("either", "in"): "gpl-3",
+        "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2", "Mozilla Public License, version 1.1": "",
+        "GNU General Public Licence version 3": "gpl-3", "GNU Affero General Public License version 3": "agpl-3", "GNU General Public License version 1": "",
+        "This is free and unencumbered program released into the public domain": "unlicense",
+    }
+    got = by_id(license_scan(spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")))
+    assert [got[i].labels for i in range(len(wanted))] == list(wanted.values())
+
+
 def test_near_copies_share_a_class(docs, prose):
     got = by_id(near_duplicates(docs))
     runs = []
