@@ -21,8 +21,14 @@ from reviewlens.llm.tables import saved
 
 
 def recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts whose language is recognised, and write it where the document names none."""
-    read = identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Keep the texts whose language is recognised, and write it where the document names none.
+
+    If no document names a language there is none to learn, and every text with a letter stays.
+    """
+    model = fit_languages(docs)
+    if not model.tree:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    read = identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return read.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

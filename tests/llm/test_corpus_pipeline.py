@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from reviewlens.llm.mixing import mix_sources
 
@@ -38,3 +40,9 @@ def test_mix_takes_each_row_as_often_as_planned(spark):
         planned[row.doc_id, row.text] += row.copies
     got = Counter((r.doc_id, r.text) for r in corpus_pipeline.mixed_sources(spark, docs, "").collect())
     assert got == +planned and got[1, "two words"] > 4 and got[None, "no id here"] > 0
+
+
+def test_texts_stay_when_no_language_is_named(spark):
+    rows = [(1, "clean text", "a"), (2, "é", "a"), (3, "12 %%", "a"), (4, None, "a"), (5, "", "a")]
+    docs = table(spark, rows).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.recognised_languages(spark, docs, "").collect()} == {1, 2}
