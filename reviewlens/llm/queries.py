@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.decontamination import find_passages, n_hit
+from reviewlens.llm.divergence import source_divergence
 from reviewlens.llm.exact_dedup import exact_duplicates
+from reviewlens.llm.infilling import fill_in_middle, text_store, with_digests
 from reviewlens.llm.language_id import fit_languages, identify_languages
 from reviewlens.llm.license_scan import license_scan
 from reviewlens.llm.mixing import mix_sources
@@ -78,3 +81,25 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes or more that stand earlier in the corpus."""
     return remove_repeats(documents(spark, folder))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document as a fill-in-the-middle example, and of the text restored from it."""
+    store = text_store(documents(spark, folder).select("doc_id", "text"))
+    return with_digests(fill_in_middle(store)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that tell each source apart."""
+    return source_divergence(documents(spark, folder))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in a benchmark item, and a digest of these items' ids."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = find_passages(documents(spark, folder).select("doc_id", "text"), benchmark)
+    hit = n_hit(F.col("spans"))
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
