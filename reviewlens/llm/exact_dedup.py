@@ -135,15 +135,17 @@ def text_sha256(text_col: str) -> Column:
     return F.sha2(F.translate(F.coalesce(text_col, F.lit("")), capitals, small).cast("binary"), 256)
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shard_bits: int = 16) -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shard_bits: int = 16,
+                     carried: tuple[str, ...] = ()) -> DataFrame:
     """Decide for every row whether its text stays: of equal texts the row with the largest id does.
 
     Texts are equal when they are identical after lower-casing A-Z; null counts as
     empty. Returns one row per input row: ``id_col``, ``keep_id``, ``group_size``,
     ``kept`` and ``text_sha256``. Ids are integers; rows that repeat an id and a text are
-    all kept or all dropped. A null id never stays while a copy has an id, and stays otherwise.
+    all kept or all dropped. A null id never stays while a copy has an id, and stays otherwise. Columns
+    named in ``carried`` are returned as well, such as a row number that tells repeated rows apart.
     """
-    rows = saved(docs.select(F.col(id_col).cast("long").alias("__id"), F.unhex(text_sha256(text_col)).alias("digest")), "text-digests")
+    rows = saved(docs.select(F.col(id_col).cast("long").alias("__id"), F.unhex(text_sha256(text_col)).alias("digest"), *carried), "text-digests")
     lowest = F.lit(-(2**63)).cast("long")
     changes = rows.select("digest", F.coalesce("__id", lowest).alias("id")).mapInPandas(
         combined, "digest binary, keep_id long, group_size long")
@@ -151,4 +153,4 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     keep = F.nullif("keep_id", lowest)
     return rows.join(live, "digest").select(
         F.col("__id").alias(id_col), keep.alias("keep_id"), "group_size",
-        F.col("__id").eqNullSafe(keep).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+        F.col("__id").eqNullSafe(keep).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"), *carried)

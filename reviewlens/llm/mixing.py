@@ -46,8 +46,11 @@ def source_targets(sizes: DataFrame, most_passes: int = 3) -> DataFrame:
 
 
 def by_source(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add to each row what ``facts`` knows of its source; a null source is a source too."""
-    facts = facts.withColumnRenamed("source", "__source")
+    """Add to each row what ``facts`` knows of its source; a null source is a source too.
+
+    The facts are written first, so Spark knows their size when it decides whether to broadcast them.
+    """
+    facts = saved(facts.withColumnRenamed("source", "__source"), "source-facts")
     return rows.join(facts, F.col("source").eqNullSafe(F.col("__source")), "left").drop("__source")
 
 
@@ -60,15 +63,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     (whole documents, the last partly taken one rounded). A null text has size 0
     and is never taken; a null source is a source of its own. Keys depend on the id, the text's
     size and ``seed``, so runs agree; repeated rows are taken one by one. Columns named in
-    ``carried`` are returned as well, such as a row number that tells repeated rows apart.
+    ``carried`` are returned as well, be it the whole document: only documents at the end of a budget are shuffled.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     sized = docs.select(F.col(id_col).alias("__id"), F.col(source_col).alias("source"),
                         F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), F.length(text).alias("chars"), *carried)
     uniform = (F.pmod(F.xxhash64("__id", "size", F.lit(seed)), F.lit(1 << 52)) + 1) / float((1 << 52) + 1)
     key = -F.log(uniform) / quality(F.col("chars"), F.col("size"))
-    rows = saved(sized.select("__id", "source", "size", key.alias("key"),
-                              F.floor(RANGES * (1 - F.exp(-key))).alias("range"), *carried), "sized-documents")
+    keyed = sized.select("__id", "source", "size", key.alias("key"), F.floor(RANGES * (1 - F.exp(-key))).alias("range"), *carried)
+    rows = saved(keyed.drop(*carried), "sized-documents")
 
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), most_passes)
     passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
@@ -80,7 +83,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sums = sums.withColumn("before", F.coalesce(F.sum("in_range").over(earlier), F.lit(0)))
     last = (by_source(sums, plan).where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("in_range") >= F.col("rest")))
             .select("source", F.col("range").alias("last_range"), "before"))
-    planned = by_source(rows, by_source(plan, last))
+    planned = by_source(keyed if carried else rows, by_source(plan, last))
 
     ends_here = F.col("range") == F.col("last_range")
     inside = Window.partitionBy("source").orderBy("key", "__id").rowsBetween(Window.unboundedPreceding, -1)

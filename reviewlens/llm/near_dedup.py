@@ -8,13 +8,16 @@ share a sketch are first compared with the most widely shared text among them, b
 an alignment of their runs within a band; this joins most classes. Then every two
 texts that share a sketch and are still in different classes are looked at. Parity
 bits of their runs give a lower bound on how many runs differ, so a pair is passed
-over only when it cannot be linked, and the others are aligned.
+over only when it cannot be linked. Of the others, first as many are aligned as it takes
+to join the texts of a sketch, nearest first, and then those that are still apart.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -106,41 +109,86 @@ def sketch_keys(found: np.ndarray) -> np.ndarray:
 
 
 def parity_bits(found: np.ndarray) -> bytes:
-    """For each hash value whether an odd number of runs has it; two to four bits a run, a power of two.
+    """For each hash value whether an odd number of runs has it; four to eight bits a run, a power of two.
 
     Two texts differ in at least as many runs as in bits.
     """
-    size = max(64, 1 << (2 * len(found) - 1).bit_length()) if len(found) else 64
+    size = max(64, 1 << (4 * len(found) - 1).bit_length()) if len(found) else 64
     counts = np.bincount((found >> np.uint64(20)).astype(np.int64) & (size - 1), minlength=size)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
-def close_pairs(texts: pd.DataFrame, least: float) -> pd.DataFrame:
+def close_pairs(texts: dict[str, np.ndarray], least: float, every: bool) -> tuple[list[np.ndarray], bool]:
     """Pairs of different classes whose parity bits allow a share of ``least``; between two blocks if there are two.
 
-    Bits of a text twice as long are folded to the length of the shorter one.
+    Unless ``every`` pair is wanted, those that only join texts which other pairs join already are left out; the second
+    value tells if some may have been. Bits of a text twice as long are folded to the length of the shorter one.
     """
-    texts = texts.assign(words=texts["bits"].str.len() // 8)
-    between = (texts["first"] != texts["second"]).any()
+    ids, n, blocks = texts["id"], texts["n"], texts["block"]
+    between = texts["first"][0] != texts["second"][0]
+    _, joined = np.unique(texts["class"], return_inverse=True)
     apart = (1 - least) / (1 + least)
-    found = [np.zeros((0, 2), dtype=np.int64)]
-    for size, own in texts.groupby("words"):
-        rows = np.frombuffer(b"".join(own["bits"]), dtype=np.uint64).reshape(-1, size)
-        longer = texts[texts["words"] == 2 * size]
-        folded = np.frombuffer(b"".join(longer["bits"]), dtype=np.uint64).reshape(-1, 2, size)
+    words = np.array([len(bits) // 8 for bits in texts["bits"]])
+    found = []
+    for size in np.unique(words):
+        own, longer = np.flatnonzero(words == size), np.flatnonzero(words == 2 * size)
+        both = np.concatenate((own, longer))
+        if len(both) < 2:
+            continue
+        rows = np.frombuffer(b"".join(texts["bits"][own]), dtype=np.uint64).reshape(-1, size)
+        folded = np.frombuffer(b"".join(texts["bits"][longer]), dtype=np.uint64).reshape(-1, 2, size)
         rows = np.concatenate((rows, folded[:, 0] ^ folded[:, 1]))
-        both = pd.concat((own, longer))
-        ids, n, classes, blocks = (both[c].to_numpy() for c in ("id", "n", "class", "block"))
-        for i in range(len(own)):
-            rest = slice(i + 1, None)
-            open_ = (classes[rest] != classes[i]) & (np.minimum(n[rest], n[i]) >= least * np.maximum(n[rest], n[i]))
+        for i, text in enumerate(own):
+            rest = both[i + 1:]
+            open_ = (joined[rest] != joined[text]) & (np.minimum(n[rest], n[text]) >= least * np.maximum(n[rest], n[text]))
             if between:
-                open_ &= blocks[rest] != blocks[i]
-            at = np.flatnonzero(open_) + i + 1
-            differ = np.bitwise_count(rows[at] ^ rows[i]).sum(axis=1, dtype=np.int64)
-            at = at[differ <= apart * (n[at] + n[i]) + 1e-6]
-            found.append(np.stack((np.minimum(ids[at], ids[i]), np.maximum(ids[at], ids[i])), axis=1))
-    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+                open_ &= blocks[rest] != blocks[text]
+            at = np.flatnonzero(open_)
+            if not len(at):
+                continue
+            differ = np.bitwise_count(rows[at + i + 1] ^ rows[i]).sum(axis=1, dtype=np.int64)
+            at = rest[at]
+            near = differ <= apart * (n[at] + n[text]) + 1e-6
+            at = at[near]
+            if len(at) and not every:
+                at = at[np.argsort(differ[near], kind="stable")]
+                groups, nearest = np.unique(joined[at], return_index=True)
+                at = at[nearest]
+                joined[np.isin(joined, groups)] = joined[text]
+            if len(at):
+                found.append(np.stack((np.minimum(ids[at], ids[text]), np.maximum(ids[at], ids[text])), axis=1))
+    return found, bool(found) and not every and len(ids) > 2
+
+
+def pairs_of_keys(least: float, every: bool):
+    """A function of texts sorted by ``key``, ``first`` and ``second``: close pairs, and keys for which some were left out."""
+    names = ["id", "n", "class", "block", "bits", "key", "first", "second"]
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in chain(batches, [None]):
+            rows = rest if batch is None else batch if rest is None else pd.concat((rest, batch), ignore_index=True)
+            if rows is None or not len(rows):
+                continue
+            columns = {name: rows[name].to_numpy() for name in names}
+            turns = np.logical_or.reduce([columns[c][1:] != columns[c][:-1] for c in ("key", "first", "second")])
+            edges = [0, *(np.flatnonzero(turns) + 1).tolist(), len(rows)]
+            if batch is not None:  # the last group may go on
+                rest = rows[edges[-2]:]
+                edges.pop()
+            found, open_keys = [np.zeros((0, 2), dtype=np.int64)], []
+            for begin, end in zip(edges, edges[1:]):
+                if end - begin > 1:
+                    own, more = close_pairs({name: column[begin:end] for name, column in columns.items()}, least, every)
+                    found += own
+                    if more:
+                        open_keys.append(columns["key"][begin])
+            ends = np.concatenate(found)
+            yield pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1], "key": pd.array([None] * len(ends), "Int64")})
+            yield pd.DataFrame({"a": pd.array([None] * len(open_keys), "Int64"), "b": pd.array([None] * len(open_keys), "Int64"),
+                                "key": np.array(open_keys, dtype=np.int64)})
+
+    return pairs
 
 
 def aligned_share(first: np.ndarray, second: np.ndarray, least: float) -> float:
@@ -196,30 +244,34 @@ def hub_pairs(keyed: DataFrame, least: float) -> DataFrame:
         .select(F.col("id").alias("a"), hub_id.alias("b")).distinct())
 
 
-def remaining_pairs(keyed: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """All pairs ``a < b`` that share a sketch, are in different ``classes`` and may align to ``least``.
+def remaining_pairs(keyed: DataFrame, classes: DataFrame, least: float, every: bool = False) -> DataFrame:
+    """Pairs ``a < b`` that share a sketch, are in different ``classes`` and may align to ``least``.
 
-    Texts of a very common key are dealt into blocks, and each two blocks are a group of their own.
+    Texts of a very common key are dealt into blocks, and each two blocks are a group of their own. Unless ``every`` pair is
+    wanted, a group gives just enough of them to join its texts; rows with a ``key`` name the keys that may have more.
     """
     member = keyed.join(classes, keyed["id"] == classes["node"], "left").select(
-        "id", "n", F.coalesce("component", "id").alias("class"), F.explode(F.slice("keys", 1, SKETCHES)).alias("key"))
+        "id", "n", F.coalesce("component", "id").alias("class"), F.explode("keys").alias("key"))
     unsettled = member.groupBy("key").agg(F.count("*").alias("texts"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     blocks = F.ceil(F.col("texts") / BLOCK)
     placed = saved(member.join(unsettled, "key").select("key", "id", "n", "class", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).alias("block")),
                    "unsettled-keys")
     dealt = placed.join(keyed.select("id", "bits"), "id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    group = ["key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")]
-    return dealt.select("id", "n", "class", "block", "bits", *group).groupBy("key", "first", "second").applyInPandas(
-        lambda texts: close_pairs(texts, least), "a long, b long").distinct()
+    group = ["key", "first", "second"]
+    grouped = dealt.select("id", "n", "class", "block", "bits", "key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    return grouped.repartition(*group).sortWithinPartitions(*group).mapInPandas(pairs_of_keys(least, every), "a long, b long, key long").distinct()
 
 
-def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Put every row into a class of near-duplicates: ``id_col``, ``text_id`` and ``class_id``.
+def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
+                    row_col: str | None = None) -> DataFrame:
+    """Put every row into a class of near-duplicates: ``id_col``, ``text_id``, ``class_id`` and ``first``.
 
     ``text_id`` is the smallest id with the same text and ``class_id`` the smallest id of the
-    class. Two texts are linked if an alignment keeps ``least`` of their five-word runs, and a class
+    class; ``first`` is true for one row of each class, one with that id. Two texts are linked if an alignment keeps ``least`` of their five-word runs, and a class
     holds all that links connect. Null counts as an empty text; texts without words are in a class
-    only with identical ones. Ids are unique integers; rows without an id are left out.
+    only with identical ones. Ids are integers. Rows may share an id or have none: each row is a
+    document of its own, and an id that stands for a class is null only if all its rows lack one. To tell
+    rows apart the texts are written once more, unless ``row_col`` names a column of unique integers; it is returned as well.
     """
 
     @F.pandas_udf("n long, keys array<long>, bits binary")
@@ -228,16 +280,35 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
         return pd.DataFrame({"n": [len(f) for f in found], "keys": [sketch_keys(f) for f in found],
                              "bits": [parity_bits(f) for f in found]})
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).where("id IS NOT NULL")
-    rows = saved(texts.select("id", F.xxhash64("text", F.length("text")).alias("h1"), F.md5("text").alias("h2"), sketched("text").alias("s"))
-                 .select("id", "h1", "h2", "s.*"), "text-sketches")
-    same = saved(rows.groupBy("h1", "h2").agg(F.min("id").alias("text_id")), "distinct-texts")
-    keyed = rows.join(same.select(F.col("text_id").alias("id")), "id", "left_semi").select("id", "n", "keys", "bits")
-    first = saved(hub_pairs(keyed, least), "hub-pairs")
-    classes = components(verified(first, texts, least))
-    compared = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = saved(remaining_pairs(keyed, classes, least).join(compared, ["a", "b"], "left_anti"), "remaining-pairs")
-    classes = components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(rest, texts, least)))
-    member = rows.select("id", "h1", "h2").join(same, ["h1", "h2"])
-    return member.join(classes, member["text_id"] == classes["node"], "left").select(
-        F.col("id").alias(id_col), "text_id", F.coalesce("component", "text_id").alias("class_id"))
+    row = [] if row_col is None else [F.col(row_col).cast("long").alias("id")]
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"), *row)
+    if row_col is None:
+        texts = saved(texts.withColumn("id", F.monotonically_increasing_id()), "numbered-texts")
+    rows = saved(texts.select("id", "doc", F.xxhash64("text", F.length("text")).alias("h1"), F.md5("text").alias("h2"), sketched("text").alias("s"))
+                 .select("id", "doc", "h1", "h2", "s.*"), "text-sketches")
+    same = saved(rows.groupBy("h1", "h2").agg(F.min("id").alias("id"), F.min(F.struct(F.isnull("doc"), "doc", "id")).alias("text")), "distinct-texts")
+    keyed = rows.join(same.select("id"), "id", "left_semi").select("id", "n", "keys", "bits")
+    texts = texts.select("id", "text")
+
+    compared = saved(hub_pairs(keyed, least), "hub-pairs").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    classes = components(verified(compared, texts, least))
+    single = keyed.withColumn("keys", F.slice("keys", 1, SKETCHES))
+    for every in (False, True):
+        found = saved(remaining_pairs(single, classes, least, every), "remaining-pairs")
+        pairs = saved(found.where("a IS NOT NULL").select("a", "b").join(compared, ["a", "b"], "left_anti"), "new-pairs")
+        if not pairs.isEmpty():
+            known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            classes, compared = components(known.union(verified(pairs, texts, least))), compared.union(pairs)
+        open_keys = found.where("key IS NOT NULL").select("key").distinct()
+        if every or open_keys.isEmpty():
+            break
+        left = single.select("id", F.explode("keys").alias("key")).join(open_keys, "key").groupBy("id").agg(F.collect_list("key").alias("keys"))
+        single = saved(single.drop("keys").join(left, "id"), "open-keys")
+
+    member = saved(same.join(classes, same["id"] == classes["node"], "left").select(
+        "h1", "h2", "text", F.coalesce("component", "id").alias("class")), "text-classes")
+    smallest = member.groupBy("class").agg(F.min("text").alias("one"))
+    number = [] if row_col in (None, id_col) else [F.col("id").alias(row_col)]
+    return rows.select("doc", "id", "h1", "h2").join(member.join(smallest, "class"), ["h1", "h2"]).select(
+        F.col("doc").alias(id_col), F.col("text.doc").alias("text_id"), F.col("one.doc").alias("class_id"),
+        (F.col("id") == F.col("one.id")).alias("first"), *number)

@@ -69,7 +69,7 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, at 80% of five-word runs."""
-    return near_duplicates(documents(spark, folder))
+    return near_duplicates(documents(spark, folder), row_col="doc_id").drop("first")
 
 
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:

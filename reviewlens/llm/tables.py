@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.session import checkpoint_root
 
@@ -25,6 +27,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def numbered(df: DataFrame, name: str = "__row") -> DataFrame:
+    """Add a number that tells every row from all others and stays the same whenever ``df`` is read.
+
+    It is made of the row's file and its place there. ``df`` holds rows of Parquet files as they are read, with columns
+    or rows left out at most; a table that isn't read from files is written first.
+    """
+    try:
+        placed = df.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__place"))
+    except AnalysisException:
+        return numbered(saved(df, "numbered-rows"), name)
+    files = [row[0] for row in placed.select("__file").distinct().collect()]  # the driver lists these files for every scan anyway
+    numbers = df.sparkSession.createDataFrame(list(enumerate(sorted(files))), "__number long, __file string")
+    row = F.shiftleft("__number", 40) + F.col("__place")
+    return placed.join(F.broadcast(numbers), "__file").select(*[F.col(f"`{c}`") for c in df.columns], row.alias(name))
+
+
 def without(df: DataFrame, names: list[str]) -> list[str]:
     """The columns of ``df``, quoted, apart from those that are about to be added under ``names``."""
     taken = {n.lower() for n in names}

@@ -46,3 +46,13 @@ def test_texts_stay_when_no_language_is_named(spark):
     rows = [(1, "clean text", "a"), (2, "é", "a"), (3, "12 %%", "a"), (4, None, "a"), (5, "", "a")]
     docs = table(spark, rows).withColumn("lang", F.lit(None).cast("string"))
     assert {r.doc_id for r in corpus_pipeline.recognised_languages(spark, docs, "").collect()} == {1, 2}
+
+
+def test_texts_that_share_an_id_stay_apart(spark, workdir):
+    near = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, near, "a"), (3, near + " more", "a"), (3, "something else", "b"), (3, "a third text", "b"), (None, near, "b")]
+    table(spark, rows).repartition(3).write.parquet(f"{workdir}/docs")
+    docs = spark.read.parquet(f"{workdir}/docs")
+    assert {(r.doc_id, r.text) for r in corpus_pipeline.one_of_each_class(spark, docs, "").collect()} == {
+        (1, near), (3, "something else"), (3, "a third text")}
+    assert corpus_pipeline.one_of_each_text(spark, docs, "").count() == 4
