@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.exact_dedup import exact_duplicates, text_sha256
+from reviewlens.llm.exact_dedup import exact_duplicates
 from reviewlens.llm.language_id import UNKNOWN, fit_languages, identify_languages
 from reviewlens.llm.mixing import mix_sources
 from reviewlens.llm.near_dedup import near_duplicates
 from reviewlens.llm.packing import best_fit_packing
 from reviewlens.llm.queries import documents, tokenizer_file
-from reviewlens.llm.tables import saved
+from reviewlens.llm.tables import numbered, saved
 
 
 def recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,30 +32,29 @@ def recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return read.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose ``__row`` is in ``dropped``, a table of row numbers alone."""
+    return rows.join(saved(dropped, "dropped-rows"), "__row", "left_anti").drop("__row")
+
+
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of those with the same text: of the largest id, and only one if that row is repeated."""
-    rows = exact_duplicates(docs).groupBy("doc_id", "text_sha256", "kept").count().where("NOT kept OR count > 1")
-    listed = saved(rows.select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__same"), "kept"), "repeated-texts")
-    keyed = docs.withColumn("__text", text_sha256("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__same"))
-    repeated = keyed.join(listed.where("kept"), same, "left_semi")
-    one = repeated.groupBy("doc_id", "__text").agg(F.min(F.struct(*docs.columns)).alias("__row")).select("__row.*")
-    return keyed.join(listed, same, "left_anti").select(docs.columns).union(one)
+    rows = numbered(docs)
+    found = saved(exact_duplicates(rows, carried=("__row",)).where("group_size > 1"), "repeated-texts")
+    stays = found.where("kept").groupBy("text_sha256").agg(F.max("__row").alias("__row"))
+    return without_rows(rows, found.select("__row").join(stays, "__row", "left_anti"))
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class; one without an id only if all are."""
-    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)  # above all ids
-    keyed = docs.withColumn("__key", F.coalesce("doc_id", by_text))
-    others = near_duplicates(keyed, id_col="__key").where("__key != class_id").select("__key")
-    return keyed.join(others, "__key", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate class: of the smallest id, or without one if all lack it."""
+    rows = numbered(docs)
+    return without_rows(rows, near_duplicates(rows, row_col="__row").where("NOT first").select("__row"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take sources at their target weights: a document appears as often as the mix takes it."""
-    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
-    copies = mix_sources(rows, carried=("__row",)).where("copies > 0").select("__row", F.explode(F.sequence(F.lit(1), "copies")).alias("__copy"))
-    return rows.join(copies, "__row").select(docs.columns)
+    mix = mix_sources(docs.withColumn("__doc", F.struct("*")), carried=("__doc",))
+    return mix.where("copies > 0").select("__doc", F.explode(F.sequence(F.lit(1), "copies"))).select("__doc.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
