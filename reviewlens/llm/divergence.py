@@ -30,7 +30,7 @@ MOST_COUNTED = 500_000
 VOLUME_BYTES = 1 << 22
 READING_BYTES = 1 << 26
 #: Sources times terms that are compared at once.
-CELLS = 1 << 20
+CELLS = 1 << 16
 MOST_GROUPS = 100_000
 VOLUME = "lang string, low binary, terms long, arcs binary, targets binary, skipped binary, final binary"
 

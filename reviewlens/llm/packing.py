@@ -11,6 +11,7 @@ as its lengths last.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from functools import lru_cache
 
@@ -23,6 +24,7 @@ from reviewlens.llm.tables import saved, without
 
 #: How the vocabulary's published pre-tokenizer splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"\s{10000,}")
 END_OF_TEXT = "<|endoftext|>"
 SEPARATOR_ID = 0
 PIECES_PER_GROUP = 200_000
@@ -38,6 +40,21 @@ def byte_tokenizer(rank_file: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(tokenizer, text: str) -> list[int]:
+    """The ids of a text, special strings included. Long runs of white space are encoded apart from the rest.
+
+    The pattern looks ahead of every run of white space and gives up on very long ones. It would end such a run before
+    its last character if text follows, so the run up to there is a piece of its own.
+    """
+    ids, begin = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += tokenizer.encode(text[begin:run.start()], allowed_special="all")
+        ids += tokenizer._core_bpe.encode_single_piece(text[run.start():end].encode())
+        begin = end
+    return ids + tokenizer.encode(text[begin:], allowed_special="all")
+
+
 def cut(ids: np.ndarray, size: int) -> list[tuple[int, int]]:
     """``(start, length)`` of the pieces of a document: all of ``size`` but for the first, which takes the rest."""
     first = len(ids) % size or size
@@ -109,10 +126,10 @@ def token_pieces(docs: DataFrame, rank_file: str, size: int = 2048, text_col: st
 
     @F.pandas_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
     def pieces(texts: pd.Series) -> pd.Series:
-        encode = byte_tokenizer(rank_file).encode
+        tokenizer = byte_tokenizer(rank_file)
         found = []
         for text in texts:
-            ids = np.array([*encode(text or "", allowed_special="all"), SEPARATOR_ID], dtype="<u4")
+            ids = np.array([*token_ids(tokenizer, text or ""), SEPARATOR_ID], dtype="<u4")
             found.append([{"piece": i, "start": a, "length": n, "ids_crc32": zlib.crc32(ids[a:a + n])}
                           for i, (a, n) in enumerate(cut(ids, size))])
         return pd.Series(found)

@@ -199,6 +199,20 @@ def compared_rows(batch: pd.DataFrame, before: bool, after: bool) -> Iterator[pd
                             "keys": np.split(keys, begin[1:]), "starts": np.split(starts, begin[1:])})
 
 
+def earliest_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The strings of a task's blocks: the earliest start of each with its ``key``, all later ones without, as they repeat it."""
+    for batch in batches:
+        sizes = batch["keys"].map(len).to_numpy(dtype=np.int64)
+        if not sizes.sum():
+            continue
+        ids = np.repeat(batch["id"].to_numpy(), sizes)
+        keys, starts = np.concatenate(batch["keys"].to_numpy()), np.concatenate(batch["starts"].to_numpy())
+        order = np.lexsort((starts, ids, keys))
+        ids, keys, starts = ids[order], keys[order], starts[order]
+        later = np.concatenate(([False], keys[1:] == keys[:-1]))
+        yield pd.DataFrame({"id": ids, "first": starts, "last": starts, "key": pd.arrays.IntegerArray(keys, later)})
+
+
 def repeated_starts(texts: DataFrame) -> DataFrame:
     """Runs ``first`` to ``last`` of places in ``id`` where a string of ``LENGTH`` bytes starts that also starts earlier."""
     found = saved(texts.mapInPandas(anchor_rows, "lead long, around long, id long, place long"), "anchors")
@@ -215,12 +229,14 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
                  .mapInPandas(compared, "id long, first long, last long, core long, keys array<long>, starts array<long>"), "repeated-strings")
     blocks = runs.where("core IS NOT NULL")
     shared = blocks.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
-    border = blocks.join(shared, "core", "left_semi").select("id", F.explode(F.arrays_zip("keys", "starts")).alias("s")).select(
-        "id", F.col("s.starts").alias("first"), F.col("s.starts").alias("last"), F.col("s.keys").alias("key"))
+    border = saved(blocks.join(shared, "core", "left_semi").select("id", "keys", "starts").mapInPandas(
+        earliest_strings, "id long, first long, last long, key long"), "border-strings")
     start = F.struct("id", "first")
-    earliest = border.groupBy("key").agg(F.min(start).alias("start"), F.count("*").alias("n")).where("n > 1")
+    earliest = border.where("key IS NOT NULL").groupBy("key").agg(F.min(start).alias("start"), F.count("*").alias("n")).where("n > 1")
     across = border.join(earliest, "key").where(start != F.col("start")).select("id", "first", "last")
-    return whole.union(runs.where("core IS NULL").select("id", "first", "last")).union(across)
+    for found in (runs.where("core IS NULL"), border.where("key IS NULL"), across):
+        whole = whole.union(found.select("id", "first", "last"))
+    return whole
 
 
 def cut_repeats(text: bytes, runs) -> tuple[int, int, str]:

@@ -11,13 +11,14 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from reviewlens.llm.exact_dedup import CuckooIndex, exact_duplicates, live_digests
 from reviewlens.llm.language_id import fit_languages, identify_languages
 from reviewlens.llm.license_scan import license_scan
 from reviewlens.llm.mixing import mix_sources
 from reviewlens.llm.near_dedup import near_duplicates
-from reviewlens.llm.packing import best_fit_packing, pack
+from reviewlens.llm.packing import best_fit_packing, byte_tokenizer, pack, token_ids
 from reviewlens.llm.repeats import LENGTH, remove_repeats
 from reviewlens.llm.token_counts import PrefixCounter, count_tokens
 
@@ -257,3 +258,9 @@ def test_empty_tables_give_empty_results(docs, tokenizers):
     results = [exact_duplicates(none), remove_repeats(none), count_tokens(none, model), best_fit_packing(none, ranks), mix_sources(none),
                license_scan(none), near_duplicates(none), identify_languages(none, fit_languages(none))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+@pytest.mark.parametrize("text", [" " * 2_000_000, "ab" + " " * 1_500_000 + "word", "x" + " \t\n" * 20_000 + "!y", "a" * 2_000_000, "!" * 1_000_000])
+def test_very_long_runs_get_the_ids_of_the_vocabulary_file(tokenizers, text):
+    whole = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert token_ids(byte_tokenizer(os.path.join(tokenizers, "byte_bpe_50k.tiktoken")), text) == whole
