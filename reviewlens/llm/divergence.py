@@ -304,7 +304,7 @@ def term_names(vocabulary: DataFrame, ranked: DataFrame) -> DataFrame:
         for batch in batches:
             for lang, first, terms, *tables in batch.itertuples(index=False):
                 transducer = Transducer(*tables)
-                own = [rank for rank in wanted[lang] if first <= rank < first + terms]
-                yield pd.DataFrame({"lang": lang, "rank": own, "item": [transducer.term(rank - first).decode() for rank in own]})
+                own = [(lang, rank, transducer.term(rank - first).decode()) for rank in wanted[lang] if first <= rank < first + terms]
+                yield pd.DataFrame(own, columns=["lang", "rank", "item"])
 
     return vocabulary.select("lang", "first", "terms", "arcs", "targets", "skipped", "final").mapInPandas(read, "lang string, rank long, item string")

@@ -49,7 +49,7 @@ def family_of(lang: str) -> str:
 def letters() -> np.ndarray:
     """For each code point its lower-case letter, or a space where it is no letter."""
     points = map(chr, range(0x110000))
-    return np.array([ord(c.lower()[0]) if c.isalpha() else SPACE for c in points], dtype=np.uint32)
+    return np.fromiter((ord(c.lower()[0]) if c.isalpha() else SPACE for c in points), np.uint32, 0x110000)
 
 
 def trigrams(text: str) -> np.ndarray:

@@ -42,7 +42,7 @@ _SALTS = (np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82
 class WordHashes(dict):
     """64-bit hashes of words; at most ``most`` are kept."""
 
-    most = 200_000
+    most = 50_000
 
     def __missing__(self, word: str) -> int:
         import xxhash
@@ -276,9 +276,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
 
     @F.pandas_udf("n long, keys array<long>, bits binary")
     def sketched(texts: pd.Series) -> pd.DataFrame:
-        found = [runs(text) for text in texts]
-        return pd.DataFrame({"n": [len(f) for f in found], "keys": [sketch_keys(f) for f in found],
-                             "bits": [parity_bits(f) for f in found]})
+        rows = ((len(found), sketch_keys(found), parity_bits(found)) for found in map(runs, texts))
+        return pd.DataFrame(rows, columns=["n", "keys", "bits"])
 
     row = [] if row_col is None else [F.col(row_col).cast("long").alias("id")]
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"), *row)
