@@ -26,20 +26,31 @@ _CACHE_LIMIT = 1 << 20
 
 
 def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
+    """Whether the letter at ``i`` is a consonant. In a run of y they take turns with vowels."""
+    if word[i] in _VOWELS:
         return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+    first = i
+    while first and word[first] == "y" and word[first - 1] == "y":
+        first -= 1
+    if word[i] != "y":
+        return True
+    begins = first == 0 or word[first - 1] in _VOWELS  # the first y of the run is a consonant
+    return begins == ((i - first) % 2 == 0)
+
+
+def _vowels(word: str) -> list[bool]:
+    """For each letter whether it is a vowel, in one pass."""
+    found: list[bool] = []
+    for letter in word:
+        found.append(letter in _VOWELS or (letter == "y" and bool(found) and not found[-1]))
+    return found
 
 
 def _measure(stem: str) -> int:
     """m in [C](VC){m}[V]."""
     m = 0
     prev_vowel = False
-    for i in range(len(stem)):
-        vowel = not _is_consonant(stem, i)
+    for vowel in _vowels(stem):
         if prev_vowel and not vowel:
             m += 1
         prev_vowel = vowel
@@ -47,7 +58,7 @@ def _measure(stem: str) -> int:
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return any(_vowels(stem))
 
 
 def _ends_double_consonant(word: str) -> bool:

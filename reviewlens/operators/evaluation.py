@@ -36,12 +36,15 @@ def _labelled(df: DataFrame, label_col: str) -> DataFrame:
 
 
 def score_counts(
-    df: DataFrame, group_cols=("run_id",), label_col="label", score_col="score"
+    df: DataFrame, group_cols=("run_id",), label_col="label", score_col="score", labelled_only: bool = True
 ) -> DataFrame:
-    """One row per (group, distinct score): positives ``p`` and negatives ``n`` at that score."""
+    """One row per (group, distinct score): positives ``p`` and negatives ``n`` at that score.
+
+    Unless ``labelled_only``, scores of unlabelled rows come too, so that a group without labels keeps a row.
+    """
     g = _groups(group_cols)
     return (
-        _labelled(df, label_col)
+        (_labelled(df, label_col) if labelled_only else df)
         .filter(F.col(score_col).isNotNull())
         .groupBy(*g, F.col(score_col).alias("score"))
         .agg(
@@ -58,7 +61,7 @@ def auc_from_scores(df: DataFrame, group_cols=("run_id",), label_col="label", sc
     null when a group lacks positives or negatives.
     """
     g = _groups(group_cols)
-    counts = running_sums(score_counts(df, g, label_col, score_col), g, ["score"], ["n", "p"])
+    counts = running_sums(score_counts(df, g, label_col, score_col, labelled_only=False), g, ["score"], ["n", "p"])
     per_group = counts.groupBy(*g).agg(
         F.sum(F.col("p") * (F.col("cum_n") - F.col("n") / 2.0)).alias("__area"),
         F.sum("p").alias("positives"),
@@ -76,8 +79,8 @@ def auc_from_scores(df: DataFrame, group_cols=("run_id",), label_col="label", sc
 def prediction_counts(df: DataFrame, group_cols=("run_id",), label_col="label", prediction_col="prediction") -> DataFrame:
     g = _groups(group_cols)
     label, pred = F.col(label_col), F.col(prediction_col)
-    return _labelled(df, label_col).groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n_labelled"),
+    return df.groupBy(*g).agg(
+        F.count(label).alias("n_labelled"),
         F.count_if(label == 1.0).alias("positives"),
         F.count_if(label == 0.0).alias("negatives"),
         F.count_if((label == 1.0) & (pred == 1.0)).alias("tp"),
@@ -295,10 +298,11 @@ def auc_binned(
         *g, "pos_total", "neg_total",
         (F.col("n").cast("double") * (2 * F.sum("p").over(w) - F.col("p"))).alias("__twice_area"),
     )
-    return seg.groupBy(*g).agg(
+    areas = seg.groupBy(*g).agg(
         F.sum("__twice_area").alias("__a"), F.first("pos_total").alias("pos_total"),
         F.first("neg_total").alias("neg_total"),
-    ).select(
+    )
+    return df.select(*g).distinct().join(areas, g, "left").select(
         *g,
         F.when((F.col("pos_total") > 0) & (F.col("neg_total") > 0),
                F.col("__a") / (2.0 * F.col("pos_total") * F.col("neg_total"))).alias("auc"),
@@ -352,13 +356,13 @@ def choose_threshold(df: DataFrame, group_cols=("run_id",), label_col="label", s
     for a group without positive rows.
     """
     g = _groups(group_cols)
-    counts = score_counts(df, g, label_col, score_col).withColumn("__down", -F.col(score_col))
+    counts = score_counts(df.where(F.col(label_col).isin(0.0, 1.0)), g, label_col, score_col).withColumn("__down", -F.col("score"))
     at_least = running_sums(counts, g, ["__down"], ["p", "n"])
     totals = counts.groupBy(*g).agg(F.sum("p").alias("positives"))
     predicted = F.col("cum_p") + F.col("cum_n")
     some = F.nullif("positives", F.lit(0))
     steps = join_per_group(at_least, totals, g, "__down").select(
-        *g, (2 * F.col("cum_p") / (predicted + some)).alias("f1"), F.col(score_col).alias("threshold"),
+        *g, (2 * F.col("cum_p") / (predicted + some)).alias("f1"), F.col("score").alias("threshold"),
         (F.col("cum_p") / predicted).alias("precision"), (F.col("cum_p") / some).alias("recall"),
         (F.col("cum_p") / predicted * F.col("p") / some).alias("step"))
     best = steps.groupBy(*g).agg(F.max(F.when(F.col("f1").isNotNull(), F.struct("f1", "threshold", "precision", "recall"))).alias("b"),

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import NEGATION_CUES, strip_html, text_or_empty, tokenize_whitespace
-from reviewlens.operators.bounded import term_map
+from reviewlens.operators.bounded import collect_bounded, term_map
 
 CAPS_BOOST = 0.733
 DEGREE_STEP = 0.293
@@ -54,7 +54,18 @@ def _json_map(d: dict) -> Column:
     return F.from_json(F.lit(json.dumps(d)), "map<string,double>")
 
 
-def with_polarity(df: DataFrame, text: Column, lexicon: dict[str, float], output_col: str = "polarized") -> DataFrame:
+#: How much each of the words above strengthens or weakens the words after it, and which words turn their meaning.
+DEFAULT_MODIFIERS = ({**{w: DEGREE_STEP for w in INTENSIFIERS}, **{w: -DEGREE_STEP for w in SOFTENERS}}, NEGATION_CUES)
+
+
+def modifiers_from_table(modifier_terms: DataFrame) -> tuple[dict[str, float], tuple[str, ...]]:
+    """Degree words and negations from a table of ``term``, ``degree`` and ``negates`` (size-checked)."""
+    rows = collect_bounded(modifier_terms.select(F.lower("term"), "degree", "negates").where("term IS NOT NULL"))
+    return {r[0]: float(r[1]) for r in rows if r[1]}, tuple(sorted(r[0] for r in rows if r[2]))
+
+
+def with_polarity(df: DataFrame, text: Column, lexicon: dict[str, float], output_col: str = "polarized",
+                  modifiers: tuple[dict[str, float], tuple[str, ...]] = DEFAULT_MODIFIERS) -> DataFrame:
     """Append ``output_col``: 1.0 when the text's positive lexicon mass exceeds its negative mass.
 
     Document-level facts (tokens, lower-cased tokens, mixed case, position of
@@ -63,8 +74,8 @@ def with_polarity(df: DataFrame, text: Column, lexicon: dict[str, float], output
     """
     lex = _json_map({k.lower(): float(v) for k, v in lexicon.items()})
     terms = sorted({k.lower() for k in lexicon})
-    degree = _json_map({**{w: DEGREE_STEP for w in INTENSIFIERS}, **{w: -DEGREE_STEP for w in SOFTENERS}})
-    negations = F.array(*[F.lit(w) for w in NEGATION_CUES])
+    degree = _json_map(modifiers[0])
+    negations = F.array(*[F.lit(w) for w in modifiers[1]]).cast("array<string>")
 
     tokens = tokenize_whitespace(text_or_empty(text))
     staged = df.withColumn("__lp_tokens", tokens)
@@ -118,7 +129,7 @@ def lexicon_from_table(lexicon_terms: DataFrame) -> dict[str, float]:
 
 
 def lexicon_polarity(reviews: DataFrame, lexicon: dict[str, float], text_col: str = "review",
-                     output_col: str = "polarized", clean_markup: bool = True) -> DataFrame:
+                     output_col: str = "polarized", clean_markup: bool = True, modifiers=DEFAULT_MODIFIERS) -> DataFrame:
     """Append the polarity label to every row (null text scores 0.0 and is kept)."""
     text = strip_html(F.col(text_col)) if clean_markup else F.col(text_col)
-    return with_polarity(reviews, text, lexicon, output_col)
+    return with_polarity(reviews, text, lexicon, output_col, modifiers)

@@ -8,16 +8,17 @@ classifier) and must be refitted inside every fold. Fitting a chain returns one
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import IDF, HashingTF, NGram, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, NGram, Normalizer, VarianceThresholdSelector
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param
 from pyspark.ml.tuning import ParamGridBuilder
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.features import DEFAULT_NUM_FEATURES, DEFAULT_VOCABULARY_SIZE, VocabularyTfidf, vocabulary_of
-from reviewlens.session import spread
+from reviewlens.session import checkpoint_root, spread
 from reviewlens.operators.stages import (
     MarkupStripper,
     NegationMarker,
@@ -35,6 +36,32 @@ from reviewlens.operators.stages import (
 )
 
 
+def fitted_candidates(train: DataFrame, tail: Pipeline, grid: list[dict]) -> Iterator[PipelineModel]:
+    """``tail`` fitted with each candidate's parameters. Stages are fitted once for all candidates that agree up to them.
+
+    The classifier reads checkpointed features. Otherwise every task of each of its iterations would receive the
+    plan behind them, with the arrays of all fitted stages.
+    """
+    checkpoint_root(train.sparkSession)
+    known: dict[tuple, tuple[Transformer, DataFrame]] = {}
+    *before, classifier = tail.getStages()
+    for candidate in grid:
+        data, models, settings = train, [], []
+        for stage in [*before, classifier]:
+            own = {param: value for param, value in candidate.items() if param.parent == stage.uid}
+            settings.append(tuple(sorted((param.name, repr(value)) for param, value in own.items())))
+            key = tuple(settings)
+            if key not in known:
+                model = stage.fit(data, own) if isinstance(stage, Estimator) else stage.copy(own)
+                after = data if stage is classifier else model.transform(data)
+                if len(settings) == len(before):
+                    after = after.select(classifier.getLabelCol(), classifier.getFeaturesCol()).checkpoint()
+                known[key] = model, after
+            model, data = known[key]
+            models.append(model)
+        yield PipelineModel(stages=models)
+
+
 @dataclass
 class Chain:
     """Stateless ``prep`` stages, a learnable ``tail`` pipeline and its candidate grid."""
@@ -59,12 +86,16 @@ class Chain:
         if self.prep:
             prepared = prepared.select("label", *self.keep_cols).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fitted = self.tail.fit(prepared, self.grid[candidate]) if self.grid else self.tail.fit(prepared)
+            fitted = self.fit_tail(prepared, candidate)
         finally:
             if self.prep:
                 prepared.unpersist()
         return self.assemble(fitted)
 
+    def fit_tail(self, prepared: DataFrame, candidate: int = 0) -> PipelineModel:
+        """Fit the learning stages on rows that have been through ``prep``."""
+        return next(fitted_candidates(prepared, self.tail, [self.grid[candidate] if self.grid else {}]))
+
     def assemble(self, fitted_tail: PipelineModel) -> PipelineModel:
         return PipelineModel(stages=[*self.prep, *fitted_tail.stages])
 
@@ -80,6 +111,14 @@ def _labels(grid: list[dict], names: dict[Param, str]) -> list[dict]:
     return [{names[p]: v for p, v in pm.items() if p in names} for pm in grid]
 
 
+def live_buckets(features_col: str) -> VarianceThresholdSelector:
+    """Keeps the hash buckets whose values differ between training rows; the others would get weight 0 anyway.
+
+    Few of the 2^20 buckets occur, and each iteration of a fit adds up arrays as long as the features.
+    """
+    return VarianceThresholdSelector(featuresCol=features_col, outputCol="live_features", varianceThreshold=0.0)
+
+
 def baseline_chain(num_features=(DEFAULT_NUM_FEATURES,), reg_params=(0.1, 0.01), max_iter: int = 10,
                    text_col: str = "review") -> Chain:
     """Markup removal, basic tokens, hashed counts, IDF, logistic regression (at most 10 iterations)."""
@@ -89,18 +128,18 @@ def baseline_chain(num_features=(DEFAULT_NUM_FEATURES,), reg_params=(0.1, 0.01),
     ]
     hashing = HashingTF(inputCol="words", outputCol="raw_features", numFeatures=num_features[0])
     idf = IDF(inputCol="raw_features", outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_params[0])
+    lr = LogisticRegression(featuresCol="live_features", labelCol="label", maxIter=max_iter, regParam=reg_params[0])
     grid = _grid([(hashing.numFeatures, num_features), (lr.regParam, reg_params)])
     labels = _labels(grid, {hashing.numFeatures: "num_features", lr.regParam: "reg_param"})
-    return Chain("baseline", prep, Pipeline(stages=[hashing, idf, lr]), grid, labels, ["words"])
+    return Chain("baseline", prep, Pipeline(stages=[hashing, idf, live_buckets("features"), lr]), grid, labels, ["words"])
 
 
-def sentiment_prep(stop_words: list[str], tokenizers=("social",), text_col: str = "review") -> list[Transformer]:
-    """Markup removal, then per tokenizer: tokens, negation marks, stop words, stems."""
+def sentiment_prep(stop_words: list[str], tokenizers=("social",), text_col: str = "review", pattern: str = "") -> list[Transformer]:
+    """Markup removal, then per tokenizer: tokens, negation marks, stop words, stems. ``pattern`` is for the tokenizer of that name."""
     stages: list[Transformer] = [MarkupStripper(inputCol=text_col, outputCol="parsed")]
     for method in tokenizers:
         stages += [
-            TextTokenizer(inputCol="parsed", outputCol=f"words_{method}", method=method),
+            TextTokenizer(inputCol="parsed", outputCol=f"words_{method}", method=method, pattern=pattern),
             NegationMarker(inputCol=f"words_{method}", outputCol=f"negated_{method}"),
             StopWordFilter(inputCol=f"negated_{method}", outputCol=f"filtered_{method}", stopWords=list(stop_words)),
             PorterStemmer(inputCol=f"filtered_{method}", outputCol=f"stemmed_{method}", keepCase=True),
@@ -109,14 +148,14 @@ def sentiment_prep(stop_words: list[str], tokenizers=("social",), text_col: str
 
 
 def sentiment_chain(stop_words: list[str], tokenizers=("social",), ns=(1,), num_features=(DEFAULT_NUM_FEATURES,),
-                    reg_params=(0.1,), max_iter: int = 100, text_col: str = "review") -> Chain:
+                    reg_params=(0.1,), max_iter: int = 100, text_col: str = "review", pattern: str = "") -> Chain:
     """Sentiment chain: prep, n-grams, hashed counts, IDF, L1 scaling, logistic regression."""
-    prep = sentiment_prep(stop_words, tokenizers, text_col)
+    prep = sentiment_prep(stop_words, tokenizers, text_col, pattern)
     ngram = NGram(inputCol=f"stemmed_{tokenizers[0]}", outputCol="ngrams", n=ns[0])
     hashing = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=num_features[0])
     idf = IDF(inputCol="features", outputCol="idf_features")
     norm = Normalizer(inputCol="idf_features", outputCol="norm_features", p=1.0)
-    lr = LogisticRegression(featuresCol="norm_features", labelCol="label", regParam=reg_params[0], maxIter=max_iter)
+    lr = LogisticRegression(featuresCol="live_features", labelCol="label", regParam=reg_params[0], maxIter=max_iter)
     grid = _grid([
         (ngram.inputCol, [f"stemmed_{t}" for t in tokenizers]),
         (ngram.n, ns),
@@ -133,7 +172,7 @@ def sentiment_chain(stop_words: list[str], tokenizers=("social",), ns=(1,), num_
         for pm in grid
     ]
     keep = [f"stemmed_{t}" for t in tokenizers]
-    return Chain("sentimental", prep, Pipeline(stages=[ngram, hashing, idf, norm, lr]), grid, labels, keep)
+    return Chain("sentimental", prep, Pipeline(stages=[ngram, hashing, idf, norm, live_buckets("norm_features"), lr]), grid, labels, keep)
 
 
 def forest_chain(stop_words: list[str], num_trees: int = 100, max_depth: int = 10, seed: int = 42,

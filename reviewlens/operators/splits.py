@@ -21,11 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import UNIT_HASH_RANGE, unit_hash
+from reviewlens.operators.bounded import collect_bounded
 from reviewlens.operators.features import exact_ceil
 from reviewlens.plans.ordered import running_sums
 from reviewlens.session import checkpoint_root
 
 SIDE_TRAIN, SIDE_TEST = "train", "test"
+FREQUENT = 50_000
 
 
 def sample_by_id(df: DataFrame, fraction: float, salt: str = "sample", id_col: str = "id") -> DataFrame:
@@ -34,37 +36,63 @@ def sample_by_id(df: DataFrame, fraction: float, salt: str = "sample", id_col: s
     return df.filter(unit_hash(salt, F.col(id_col)) < F.lit(threshold))
 
 
-def holdout_side(weights: Sequence[float], seed: int, id_col: str = "id") -> Column:
-    """``train`` / ``test`` (or ``part<i>`` for more weights) by a seeded id hash."""
-    total = float(sum(weights))
-    u = unit_hash(f"holdout{seed}", F.coalesce(F.col(id_col).cast("string"), F.lit(""))) / float(UNIT_HASH_RANGE)
-    names = [SIDE_TRAIN, SIDE_TEST] if len(weights) == 2 else [f"part{i}" for i in range(len(weights))]
-    expr = None
-    edge = 0.0
-    for name, w in zip(names[:-1], weights[:-1]):
-        edge += w / total
-        expr = F.when(u < edge, F.lit(name)) if expr is None else expr.when(u < edge, F.lit(name))
-    return expr.otherwise(F.lit(names[-1])) if expr is not None else F.lit(names[-1])
+def place_frequent(frequent: Sequence[tuple[str, int]], total: int, weights: Sequence[float]) -> tuple[dict[str, int], list[float]]:
+    """The part of each frequent id, and what share of all other rows each part should get.
+
+    Ids come in the order given, and each goes to the part that lacks most rows.
+    """
+    room = [total * w / sum(weights) for w in weights]
+    placed = {}
+    for key, count in frequent:
+        part = max(range(len(room)), key=lambda i: room[i])
+        placed[key] = part
+        room[part] -= count
+    left = [max(0.0, r) for r in room]
+    return placed, [r / sum(left) for r in left] if sum(left) > 0 else [w / sum(weights) for w in weights]
+
+
+def assign_parts(df: DataFrame, weights: Sequence[float], salt: str, id_col: str = "id", part_col: str = "part") -> DataFrame:
+    """Every row with the number of its part; parts hold about their ``weights`` of the rows, and an id is in one part only.
+
+    Most ids are dealt by a hash. That would miss the weights where a few ids have many rows, so ids that
+    hold over 1 in ``FREQUENT`` rows are placed one by one, the largest first, where most rows are missing.
+    There are at most ``FREQUENT`` of them. The result does not depend on partitioning.
+    """
+    key = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
+    draw = unit_hash(salt, F.col("__key")) / float(UNIT_HASH_RANGE)
+    counts = df.groupBy(key.alias("__key")).agg(F.count(F.lit(1)).alias("n"))
+    total = df.count()
+    frequent = counts.where((F.col("n") > 1) & (F.col("n") > total / FREQUENT)).withColumn("draw", draw)
+    rows = sorted(collect_bounded(frequent, FREQUENT), key=lambda r: (-r["n"], r["draw"], r["__key"]))
+    placed, shares = place_frequent([(r["__key"], r["n"]) for r in rows], total, weights)
+    part = F.lit(len(weights) - 1)
+    for i in reversed(range(len(weights) - 1)):
+        part = F.when(draw < sum(shares[: i + 1]), F.lit(i)).otherwise(part)
+    keyed = df.withColumn("__key", key)
+    if placed:
+        table = df.sparkSession.createDataFrame(list(placed.items()), "__key string, __placed int")
+        keyed, part = keyed.join(F.broadcast(table), "__key", "left"), F.coalesce("__placed", part)
+    return keyed.withColumn(part_col, part).drop("__key", "__placed")
 
 
 def holdout_split(df: DataFrame, weights: Sequence[float] = (0.6, 0.4), seed: int = 1234,
                   id_col: str = "id", side_col: str = "side") -> DataFrame:
-    """Every row with its side; about ``weights[0]`` of the ids train."""
-    return df.withColumn(side_col, holdout_side(weights, seed, id_col))
+    """Every row with its side, ``train`` or ``test``; about ``weights[0]`` of the rows train."""
+    parts = assign_parts(df, weights, f"holdout{seed}", id_col, side_col)
+    return parts.withColumn(side_col, F.when(F.col(side_col) == 0, SIDE_TRAIN).otherwise(SIDE_TEST))
 
 
 def split_parts(df: DataFrame, weights: Sequence[float] = (0.6, 0.4), seed: int = 1234,
                 id_col: str = "id") -> tuple[DataFrame, DataFrame]:
     """(train, test) DataFrames of a two-way hold-out split."""
-    side = holdout_side(weights, seed, id_col)
-    return df.filter(side == SIDE_TRAIN), df.filter(side == SIDE_TEST)
+    parts = holdout_split(df, weights, seed, id_col, "__side")
+    return tuple(parts.filter(F.col("__side") == side).drop("__side") for side in (SIDE_TRAIN, SIDE_TEST))
 
 
 def assign_folds(df: DataFrame, num_folds: int = 3, seed: int = 7, id_col: str = "id",
                  fold_col: str = "fold") -> DataFrame:
-    """Integer fold in [0, num_folds) by a seeded id hash."""
-    key = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
-    return df.withColumn(fold_col, F.pmod(unit_hash(f"fold{seed}", key), F.lit(num_folds)).cast("int"))
+    """Folds 0 to ``num_folds - 1`` of about equal size; an id is in one fold only."""
+    return assign_parts(df, [1.0] * num_folds, f"fold{seed}", id_col, fold_col)
 
 
 _COPIES_PER_CHUNK = 10_000

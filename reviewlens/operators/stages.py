@@ -49,17 +49,22 @@ class MarkupStripper(_ColumnStage):
 
 
 class TextTokenizer(_ColumnStage):
-    """Cuts text into tokens; ``method`` is basic, whitespace, social or words."""
+    """Cuts text into tokens; ``method`` is basic, whitespace, social, words or pattern.
 
-    method = Param(Params._dummy(), "method", "tokenizer: basic, whitespace, social or words",
+    With ``pattern`` the tokens are the matches of the regular expression in the parameter of that name.
+    """
+
+    method = Param(Params._dummy(), "method", "tokenizer: basic, whitespace, social, words or pattern",
                    typeConverter=TypeConverters.toString)
+    pattern = Param(Params._dummy(), "pattern", "regular expression of a token",
+                    typeConverter=TypeConverters.toString)
     lowercase = Param(Params._dummy(), "lowercase", "lower-case the text before cutting it",
                       typeConverter=TypeConverters.toBoolean)
 
     @keyword_only
-    def __init__(self, *, inputCol="parsed", outputCol="words", method="social", lowercase=False):
+    def __init__(self, *, inputCol="parsed", outputCol="words", method="social", lowercase=False, pattern=""):
         super().__init__()
-        self._setDefault(method="social", lowercase=False)
+        self._setDefault(method="social", lowercase=False, pattern="")
         self._set(**self._input_kwargs)
 
     def getMethod(self) -> str:
@@ -67,8 +72,10 @@ class TextTokenizer(_ColumnStage):
 
     def _expression(self, col):
         name = self.getMethod()
+        if name == "pattern":
+            return T.tokenize_pattern(F.lower(col) if self.getOrDefault(self.lowercase) else col, self.getOrDefault(self.pattern))
         if name not in TOKENIZERS:
-            raise ValueError(f"unknown tokenizer {name!r}; expected one of {sorted(TOKENIZERS)}")
+            raise ValueError(f"unknown tokenizer {name!r}; expected pattern or one of {sorted(TOKENIZERS)}")
         return TOKENIZERS[name](F.lower(col) if self.getOrDefault(self.lowercase) else col)
 
 

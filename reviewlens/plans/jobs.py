@@ -48,6 +48,12 @@ def choose_chain(algorithm: str, stop_words: list[str]) -> Chain:
     raise ValueError(f"unknown algorithm {algorithm!r}; expected one of {ALGORITHMS}")
 
 
+def check_pattern(spark: SparkSession, pattern: str) -> str:
+    """The pattern, if it is a valid regular expression; a job checks it before it reads anything."""
+    spark.range(1).select(F.regexp_extract_all(F.lit("a"), F.lit(pattern), 0)).collect()
+    return pattern
+
+
 def union_corpora(train: DataFrame, *others: DataFrame) -> DataFrame:
     """Append further ``(id, label, review)`` corpora to a training corpus by column name, keeping duplicates."""
     out = with_double_label(train).select(F.col("id").cast("string"), "label", "review")

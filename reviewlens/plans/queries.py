@@ -9,6 +9,7 @@ output folder (``spark.reviewlens.output.dir``, else the checkpoint folder).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from reviewlens.functions.porter import stem_tokens as stem
 from reviewlens.operators import evaluation as E
 from reviewlens.operators import features as V
 from reviewlens.operators.bounded import word_list
-from reviewlens.operators.lexicon import lexicon_from_table
+from reviewlens.operators.lexicon import lexicon_from_table, modifiers_from_table
 from reviewlens.operators.lexicon import lexicon_polarity as polarize
 from reviewlens.operators.models import (
     baseline_chain,
@@ -35,8 +36,8 @@ from reviewlens.operators.splits import exact_split as exact_split_rows
 from reviewlens.operators.splits import holdout_split as holdout_rows
 from reviewlens.operators.splits import sample_by_id
 from reviewlens.operators.tuning import candidate_report, cross_validate as tune, fold_report
-from reviewlens.plans import jobs
-from reviewlens.session import epoch_seconds, new_output_path
+from reviewlens.plans import jobs, studies
+from reviewlens.session import epoch_seconds, new_output_path, output_root
 from reviewlens.sources import writers
 from reviewlens.sources.readers import read_table
 
@@ -160,11 +161,12 @@ def write_submission_text(spark, folder):
 
 
 def write_metrics(spark, folder):
-    """Record each run's area under ROC from predictions as table rows and text lines."""
-    rows = E.metrics_rows(model_outputs(spark, folder))
+    """Append each run's area under ROC from predictions to the metrics table, and write it as text lines."""
     base = new_output_path(spark, "metrics")
-    writers.write_metrics(rows, f"{base}/metrics_table", f"{base}/output_metrics", epoch_seconds())
-    return spark.read.parquet(f"{base}/metrics_table").select("run_id", "metric", "value", "line")
+    rows = E.metrics_rows(model_outputs(spark, folder)).withColumn("recorded_in", F.lit(base))
+    table = f"{output_root(spark)}/metrics_table"
+    writers.write_metrics(rows, table, f"{base}/output_metrics", epoch_seconds())
+    return spark.read.parquet(table).where(F.col("recorded_in") == base).select("run_id", "metric", "value", "line")
 
 
 # ---------------------------------------------------------------- corpus checks, labels, samples
@@ -245,7 +247,7 @@ CUSTOM_TOKEN = r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*|[.:;!?]"
 
 def tokenize_custom(spark, folder, pattern=CUSTOM_TOKEN):
     """Tokens by a regular expression that the user supplies, with negation marked."""
-    spark.range(1).select(F.regexp_extract_all(F.lit("a"), F.lit(pattern), 0)).collect()  # an invalid pattern fails here
+    jobs.check_pattern(spark, pattern)
     return _reviews(spark, folder).select("id", T.mark_negation(T.tokenize_pattern(F.col("review"), pattern)).alias("tokens"))
 
 
@@ -297,15 +299,19 @@ def sentiment_tokens(spark, folder):
     return _sentiment_tokens(_reviews(spark, folder), stop_words(spark, folder))
 
 
-def lexicon_polarity(spark, folder):
+def _polarized(spark, folder, reviews: DataFrame) -> DataFrame:
     lexicon = lexicon_from_table(read_table(spark, folder, "lexicon_terms"))
-    return polarize(_reviews(spark, folder), lexicon).select("id", "polarized")
+    return polarize(reviews, lexicon, modifiers=modifiers_from_table(read_table(spark, folder, "modifier_terms")))
+
+
+def lexicon_polarity(spark, folder):
+    """Each review as favourable (1.0) or not (0.0) by the words of the lexicon, with no training."""
+    return _polarized(spark, folder, _reviews(spark, folder)).select("id", "polarized")
 
 
 def lexicon_polarity_report(spark, folder):
     """Per class and in total: confusion counts and precision, recall, F1 of the lexicon labeller."""
-    lexicon = lexicon_from_table(read_table(spark, folder, "lexicon_terms"))
-    judged = polarize(training(spark, folder), lexicon).select(
+    judged = _polarized(spark, folder, training(spark, folder)).select(
         F.lit("lexicon").alias("run_id"), "label", F.col("polarized").alias("prediction"))
     cm = E.confusion_matrix(judged)
     hit = F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(F.lit(0))
@@ -504,3 +510,42 @@ def forest_review_workflow(spark, folder):
     """Exact 80/20 split, forest on vocabulary TF-IDF, held-out predictions and reports."""
     base = new_output_path(spark, "forest-workflow")
     return jobs.forest_workflow(spark, labeled(spark, folder), unlabeled(spark, folder), stop_words(spark, folder), base)
+
+
+# ---------------------------------------------------------------- studies of models, labels and products
+
+def domain_transfer_evaluation(spark, folder):
+    """AUC of models trained on film reviews, product reviews or both, on each kind of review."""
+    products = read_table(spark, folder, "product_reviews").select("id", "label", "review")
+    return studies.domain_transfer(labeled(spark, folder), products, _score_corpus_chain(spark, folder))
+
+
+def product_sentiment_report(spark, folder):
+    """Per product: how favourable its reviews are by their labels and by a model that was saved and loaded again."""
+    model = _score_corpus_chain(spark, folder).fit(training(spark, folder))
+    path = new_output_path(spark, "sentiment-model")
+    model.save(path)
+    return studies.product_report(PipelineModel.load(path), read_table(spark, folder, "product_reviews"))
+
+
+def find_label_errors(spark, folder):
+    """Every labelled review with the judgement of a model that never saw it; suspect labels are marked."""
+    return studies.label_errors(training(spark, folder), _score_corpus_chain(spark, folder))
+
+
+def self_train_and_predict(spark, folder):
+    """Per round of self-training: rows learned from and AUC on held-out reviews; writes the last model's predictions."""
+    base = new_output_path(spark, "self-training")
+    rounds, predictions = studies.self_training(training(spark, folder), unlabeled(spark, folder), _score_corpus_chain(spark, folder))
+    writers.write_submission_text(predictions, f"{base}/output", epoch_seconds())
+    return rounds
+
+
+def product_complaint_terms(spark, folder):
+    """Per product: the ten terms that mark its unfavourable reviews most, compared with those of other products."""
+    return studies.complaint_terms(read_table(spark, folder, "product_reviews"), stop_words(spark, folder))
+
+
+def blend_runs(spark, folder):
+    """Per review: one prediction from all model runs, by where each run ranks the review among its own."""
+    return studies.blended(model_outputs(spark, folder))
