@@ -156,5 +156,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     def read(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(text) for text in texts], columns=["lang_pred", "score"])
 
+    # Otherwise Spark reads all texts again for a filter on the language.
+    read = read.asNondeterministic()
     kept = without(docs, ["lang_pred", "score"])
     return docs.select(*kept, read(F.col(text_col)).alias("__lang")).select(*kept, "__lang.*")
