@@ -36,15 +36,12 @@ def _labelled(df: DataFrame, label_col: str) -> DataFrame:
 
 
 def score_counts(
-    df: DataFrame, group_cols=("run_id",), label_col="label", score_col="score", labelled_only: bool = True
+    df: DataFrame, group_cols=("run_id",), label_col="label", score_col="score"
 ) -> DataFrame:
-    """One row per (group, distinct score): positives ``p`` and negatives ``n`` at that score.
-
-    Unless ``labelled_only``, scores of unlabelled rows come too, so that a group without labels keeps a row.
-    """
+    """One row per (group, distinct score): positives ``p`` and negatives ``n`` at that score."""
     g = _groups(group_cols)
     return (
-        (_labelled(df, label_col) if labelled_only else df)
+        _labelled(df, label_col)
         .filter(F.col(score_col).isNotNull())
         .groupBy(*g, F.col(score_col).alias("score"))
         .agg(
@@ -61,18 +58,19 @@ def auc_from_scores(df: DataFrame, group_cols=("run_id",), label_col="label", sc
     null when a group lacks positives or negatives.
     """
     g = _groups(group_cols)
-    counts = running_sums(score_counts(df, g, label_col, score_col, labelled_only=False), g, ["score"], ["n", "p"])
+    counts = running_sums(score_counts(df, g, label_col, score_col), g, ["score"], ["n", "p"])
     per_group = counts.groupBy(*g).agg(
         F.sum(F.col("p") * (F.col("cum_n") - F.col("n") / 2.0)).alias("__area"),
         F.sum("p").alias("positives"),
         F.sum("n").alias("negatives"),
     )
-    return per_group.select(
+    # A group without labels has a row too.
+    return df.select(*g).distinct().join(per_group, g, "left").select(
         *g,
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("__area") / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc"),
-        F.col("positives").cast("long"),
-        F.col("negatives").cast("long"),
+        F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
+        F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"),
     )
 
 
