@@ -3,38 +3,45 @@
 The trees are fitted on a bounded sample and route every vector to one leaf
 each. A query walks all trees through one shared priority queue, nearest cell
 first, until the leaves it has taken hold the wanted share of all vectors. The
-vectors in those leaves are then ranked by their exact cosine.
+vectors in those leaves are then ranked by their exact cosine. How large a share
+is wanted depends on the vectors, so it is measured on the sample: little for
+vectors in clear groups, much for vectors that point everywhere.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import saved
 
-DEPTH = 6
+#: Vectors that a leaf should hold, and the levels of a tree at most: deeper ones would split too few vectors of the sample.
+LEAF_ROWS, MOST_LEVELS = 100, 9
+#: Vectors and queries of a leaf that one group compares.
+BLOCK = {"near": 4096, "asked": 1024}
 
 
 class Forest:
-    """Perfect binary trees of ``DEPTH`` levels; node ``i`` has the children ``2i + 1`` and ``2i + 2``."""
+    """Perfect binary trees of ``levels`` levels; node ``i`` has the children ``2i + 1`` and ``2i + 2``."""
 
-    def __init__(self, sample: np.ndarray, trees: int, seed: int = 5):
+    def __init__(self, sample: np.ndarray, trees: int, levels: int, seed: int = 5):
         draw = np.random.default_rng(seed)
-        self.inner = (1 << DEPTH) - 1
-        self.planes = np.zeros((trees, self.inner, sample.shape[1]))
+        self.levels, self.inner = levels, (1 << levels) - 1
+        self.planes = np.zeros((trees, self.inner, sample.shape[1]), dtype=np.float32)
         self.cuts = np.zeros((trees, self.inner))
-        self.shares = np.full((trees, self.inner + 1), 1 / (self.inner + 1))
+        self.shares = np.zeros((trees, self.inner + 1))
         for planes, cuts in zip(self.planes, self.cuts):
             at = np.zeros(len(sample), dtype=np.int64)
             for node in range(self.inner):
                 own = np.flatnonzero(at == node)
-                planes[node] = self.plane(sample[own], draw)
-                along = sample[own] @ planes[node]
+                rows = sample[own]
+                planes[node] = self.plane(rows, draw)
+                along = rows @ planes[node]
                 cuts[node] = np.median(along) if len(own) else 0.0
                 at[own] = 2 * node + 1 + (along > cuts[node])
 
@@ -42,9 +49,10 @@ class Forest:
     def plane(rows: np.ndarray, draw: np.random.Generator) -> np.ndarray:
         """A random direction through the data: between the means of two random halves, drawn apart a few times."""
         normal = draw.standard_normal(rows.shape[1])
-        for _ in range(4):
-            above = rows @ normal > np.median(rows @ normal) if len(rows) else np.zeros(0, dtype=bool)
-            if above.any() and not above.all():
+        for _ in range(4 if len(rows) else 0):
+            along = rows @ normal
+            above = along > np.median(along)
+            if above.any():
                 normal = rows[above].mean(axis=0) - rows[~above].mean(axis=0)
         return normal / np.linalg.norm(normal)
 
@@ -53,30 +61,59 @@ class Forest:
         found = np.empty((len(rows), len(self.planes)), dtype=np.int64)
         for tree, (planes, cuts) in enumerate(zip(self.planes, self.cuts)):
             at = np.zeros(len(rows), dtype=np.int64)
-            for _ in range(DEPTH):
+            for _ in range(self.levels):
                 at = 2 * at + 1 + (np.einsum("ij,ij->i", rows, planes[at]) > cuts[at])
             found[:, tree] = at - self.inner
         return found
 
-    def search(self, query: np.ndarray, share: float) -> list[tuple[int, int]]:
-        """``(tree, leaf)`` of the cells nearest to a query that together hold ``share`` of the vectors.
+    def search(self, query: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """All cells as ``(tree, leaf, share)``, nearest to the query first; ``share`` of the vectors lies in the cells up to there.
 
-        Trees are taken to be independent where their leaves overlap. A share of 1 takes every leaf.
+        A cell is as far as the planes that part it from the query, by the sum of their squared distances.
+        Trees are taken to be independent where their leaves overlap.
         """
         margins = self.planes @ query - self.cuts
         queue = [(0.0, tree, 0) for tree in range(len(margins))]
-        missed, taken = np.ones(len(margins)), []
-        while queue and (share >= 1 or 1 - missed.prod() < share):
+        missed = np.ones(len(margins))
+        while queue:
             far, tree, node = heapq.heappop(queue)
             if node >= self.inner:
-                taken.append((tree, node - self.inner))
-                missed[tree] = max(0.0, missed[tree] - self.shares[tree, node - self.inner])
+                leaf = node - self.inner
+                missed[tree] = max(0.0, missed[tree] - self.shares[tree, leaf])
+                yield tree, leaf, 1 - missed.prod()
                 continue
             margin = margins[tree, node]
-            heapq.heappush(queue, (max(far, -margin), tree, 2 * node + 2))
-            heapq.heappush(queue, (max(far, margin), tree, 2 * node + 1))
+            heapq.heappush(queue, (far + max(0.0, -margin) ** 2, tree, 2 * node + 2))
+            heapq.heappush(queue, (far + max(0.0, margin) ** 2, tree, 2 * node + 1))
+
+    def cells(self, query: np.ndarray, share: float) -> list[tuple[int, int]]:
+        """``(tree, leaf)`` of the nearest cells that together hold ``share`` of the vectors."""
+        taken = []
+        for tree, leaf, held in self.search(query):
+            taken.append((tree, leaf))
+            if held >= share:
+                break
         return taken
 
+    def share_for(self, recall: float, sample: np.ndarray, k: int, asked: int = 200) -> float:
+        """The share of the vectors to read so that ``recall`` of the ``k`` nearest are among them.
+
+        Measured with the first ``asked`` rows of the sample against all of it. In the whole table the nearest
+        vectors are nearer than in a sample of it, so there a search finds no fewer.
+        """
+        leaves, reached = self.leaves(sample), []
+        for at, query in enumerate(sample[:asked]):
+            near = sample @ query
+            near[at] = -np.inf
+            open_ = {int(row) for row in np.argsort(-near)[:min(k, len(sample) - 1)]}
+            for tree, leaf, held in self.search(query):
+                found = {row for row in open_ if leaves[row, tree] == leaf}
+                reached += [held] * len(found)
+                open_ -= found
+                if not open_:
+                    break
+        return float(np.quantile(reached, recall)) if reached else 1.0
+
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Rows ``id`` and ``vector`` (doubles) that have a direction: not null, not zero, finite throughout."""
@@ -88,43 +125,48 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 def best_of(near: pd.DataFrame, asked: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` vectors of ``near`` with the largest cosine to each query, the query's own row left out."""
-    rows, queries = np.stack(near["vector"]), np.stack(asked["vector"])
-    ids, own = near["id"].to_numpy(), asked["id"].to_numpy()
-    norms, own_norms = np.sqrt((rows * rows).sum(axis=1)), np.sqrt((queries * queries).sum(axis=1))
-    found = []
-    for query, query_id, norm in zip(queries, own, own_norms):
-        rough = rows @ query / (norms * norm)
-        rough[ids == query_id] = -np.inf
-        least = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
-        at = np.flatnonzero((rough >= least - 1e-9) & (ids != query_id))
-        score = (rows[at] * query).sum(axis=1) / (norms[at] * norm)  # summed alike for equal vectors, so ties stay ties
-        order = np.lexsort((ids[at], -score))[:k]
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at][order], "score": score[order]}))
+    rows, ids = np.stack(near["vector"]), near["id"].to_numpy()
+    norms, found = np.sqrt((rows * rows).sum(axis=1)), []
+    for begin in range(0, len(asked), 64):  # few at a time: many rows may tie
+        queries, own = np.stack(asked["vector"][begin:begin + 64]), asked["id"].to_numpy()[begin:begin + 64]
+        own_norms = np.sqrt((queries * queries).sum(axis=1))
+        rough = queries @ rows.T / (own_norms[:, None] * norms)
+        rough[own[:, None] == ids] = -np.inf
+        least = np.partition(rough, -k, axis=1)[:, -k, None] if len(rows) > k else -np.inf
+        query, row = np.nonzero((rough >= least - 1e-9) & (rough > -np.inf))
+        score = (rows[row] * queries[query]).sum(axis=1) / (norms[row] * own_norms[query])  # summed alike for equal vectors, so ties stay ties
+        order = np.lexsort((ids[row], -score, query))
+        query, row, score = query[order], row[order], score[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        found.append(pd.DataFrame({"query_id": own[query[best]], "vec_id": ids[row[best]], "score": score[best]}))
     return pd.concat(found)
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = 0.45, trees: int = 16,
-                       id_col: str = "vec_id", vector_col: str = "embedding", sample_rows: int = 20_000,
-                       exact_below: int = 2_000, block_rows: int = 20_000) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.95, trees: int = 16,
+                       id_col: str = "vec_id", vector_col: str = "embedding", sample_rows: int = 20_000) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` to each of ``queries`` by cosine: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     A row is never its own neighbour; ties go to the smaller id. Vectors that are null, zero, or
     hold a null or non-finite component take no part, nor do those of another length than most.
-    A query reads about ``share`` of all vectors, and never fewer than ``exact_below``. The trees are fitted on about
-    ``sample_rows`` vectors; every vector is indexed. Leaves are compared in blocks
-    of about ``block_rows``, so no group grows with the table. Repeated rows count once.
+    The trees are fitted on about ``sample_rows`` vectors, which also tell how many leaves a query must read to find
+    ``recall`` of its neighbours; every vector is indexed. A query gets ``k`` rows unless there are fewer vectors.
+    Large leaves are compared in blocks, so no group grows with the table. Repeated rows count once, and of
+    equal vectors only those of the ``k + 1`` smallest ids are compared: the others can't be among the nearest.
     """
-    rows, asked = usable(vectors, id_col, vector_col).distinct(), usable(queries, id_col, vector_col).distinct()
-    out = "query_id long, vec_id long, score double"
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     spark = vectors.sparkSession
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    rows = usable(vectors, id_col, vector_col).distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    rows = saved(rows.drop("copy"), "distinct-vectors")
+    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     if not lengths:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size, total = lengths[0]["n"], lengths[0]["count"]
-    rows, asked = rows.where(F.size("vector") == size), asked.where(F.size("vector") == size)
-    drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, sample_rows / total)))
-    sample = np.array([r[0] for r in drawn.select("vector").limit(2 * sample_rows).collect()] or [[1.0] * size])
-    forest = Forest(sample / np.linalg.norm(sample, axis=1, keepdims=True), trees)
+    rows, asked = rows.where(F.size("vector") == size), usable(queries, id_col, vector_col).distinct().where(F.size("vector") == size)
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
+    sample = np.array([r[0] for r in rows.where(drawn < int((1 << 30) * min(1.0, sample_rows / total))).orderBy(drawn, "id")
+                       .select("vector").limit(2 * sample_rows).collect()] or [[1.0] * size])
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    forest = Forest(sample, trees, min(MOST_LEVELS, max(0, round(np.log2(total / LEAF_ROWS)))))
 
     @F.pandas_udf("array<int>")
     def leaves(found: pd.Series) -> pd.Series:
@@ -133,28 +175,35 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, share
 
     indexed = saved(rows.withColumn("leaves", leaves("vector")), "indexed-vectors")
     placed = indexed.select("id", "vector", F.posexplode("leaves").alias("tree", "leaf"))
-    for tree, leaf, count in placed.groupBy("tree", "leaf").count().collect():  # trees x leaves rows at most
+    held = placed.groupBy("tree", "leaf").agg(F.count("*").alias("near"))
+    for tree, leaf, count in held.collect():  # trees x leaves rows at most
         forest.shares[tree, leaf] = count / total
-    wanted = max(share, exact_below / total)
+    # The second share makes sure of k + 1 vectors even if all trees put the same ones into the leaves taken.
+    share = max(forest.share_for(recall, sample, k), min(1.0, trees * (k + 1) / total))
 
     @F.pandas_udf("array<struct<tree: int, leaf: int>>")
     def cells(found: pd.Series) -> pd.Series:
-        return found.map(lambda v: [{"tree": t, "leaf": n} for t, n in forest.search(v / np.linalg.norm(v), wanted)])
+        return found.map(lambda v: [{"tree": t, "leaf": n} for t, n in forest.cells(v / np.linalg.norm(v), share)])
+
+    sought = saved(asked.withColumn("cells", cells("vector")), "sought-cells")
+    visits = sought.select("id", "vector", F.explode("cells").alias("cell")).select("id", "vector", "cell.*")
+    counts = held.join(visits.groupBy("tree", "leaf").agg(F.count("*").alias("asked")), ["tree", "leaf"])
+    blocks = F.broadcast(counts.select("tree", "leaf", *[F.ceil(F.col(side) / most).alias(side) for side, most in BLOCK.items()]))
 
-    visits = asked.select("id", "vector", F.explode(cells("vector")).alias("cell")).select("id", "vector", "cell.*")
-    largest = int(forest.shares.max() * total)
-    blocks = -(-largest // block_rows)  # of vectors in a leaf, and of queries that visit it
-    own_block, each_block = F.pmod(F.xxhash64("id"), F.lit(blocks)), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-    cell = ["tree", "leaf", "near_block", "query_block"]
-    near = placed.withColumn("near_block", own_block).withColumn("query_block", each_block)
-    visits = visits.withColumn("query_block", own_block).withColumn("near_block", each_block)
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Deal the rows of a cell into the blocks of their side, and copy them to each block of the other side."""
+        every = F.explode(F.sequence(F.lit(1).cast("long"), F.col(other)))
+        return side.join(blocks, ["tree", "leaf"]).select(
+            "id", "vector", "tree", "leaf", (F.pmod(F.xxhash64("id"), F.col(own)) + 1).alias(f"{own}_block"), every.alias(f"{other}_block"))
 
     def rank_cell(near: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if near.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return best_of(near, asked, k)
 
-    found = near.groupBy(*cell).cogroup(visits.groupBy(*cell)).applyInPandas(rank_cell, out)
+    cell = ["tree", "leaf", "near_block", "asked_block"]
+    found = dealt(placed, "near", "asked").groupBy(*cell).cogroup(dealt(visits, "asked", "near").groupBy(*cell)).applyInPandas(
+        rank_cell, "query_id long, vec_id long, score double")
     best = found.distinct().groupBy("query_id").agg(
         F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("away"), "vec_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("at", "hit")).select(

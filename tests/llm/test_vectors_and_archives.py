@@ -20,27 +20,34 @@ def nearest(rows, k):
         yield int(own), ids[order].tolist()
 
 
-def test_neighbours_are_exact_on_few_rows_and_near_on_many(spark):
+def found_neighbours(table, queries):
+    got: dict[int, list[int]] = {}
+    for row in sorted(nearest_neighbours(table, queries).collect(), key=lambda r: (r.query_id, r.rank)):
+        got.setdefault(row.query_id, []).append(row.vec_id)
+        assert row.rank == len(got[row.query_id])
+    return got
+
+
+def test_neighbours_without_structure_are_found(spark):
     draw = np.random.default_rng(2)
-    rows = [(i, draw.standard_normal(12).tolist()) for i in range(3000)]
-    rows += [(3000 + i, rows[0][1]) for i in range(8)]
-    odd = [(9001, None), (9002, [0.0] * 12), (9003, [float("nan")] * 12), (9004, [None] * 12), (9005, [1.0])]
-    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    rows = [(i, draw.standard_normal(24).tolist()) for i in range(3000)]
+    rows += [(3000 + i, rows[0][1]) for i in range(400)]
+    odd = [(9001, None), (9002, [0.0] * 24), (9003, [float("nan")] * 24), (9004, [None] * 24), (9005, [1.0])]
+    table = spark.createDataFrame(rows + rows[:9] + odd, "vec_id long, embedding array<double>")
     queries = table.where("vec_id % 50 = 0 OR vec_id > 9000")
     wanted = {own: near for own, near in nearest(rows, 5) if own % 50 == 0}
+    got = found_neighbours(table, queries)
+    assert got.keys() == wanted.keys() and {len(near) for near in got.values()} == {5}
+    assert got[0] == [3000, 3001, 3002, 3003, 3004] and got[3100] == [0, 3000, 3001, 3002, 3003]
+    assert sum(len(set(got[q]) & set(wanted[q])) for q in wanted) >= 0.9 * 5 * len(wanted)
 
-    def found(**how):
-        got: dict[int, list[int]] = {}
-        for row in sorted(nearest_neighbours(table, queries, **how).collect(), key=lambda r: (r.query_id, r.rank)):
-            got.setdefault(row.query_id, []).append(row.vec_id)
-            assert row.rank == len(got[row.query_id])
-        return got
 
-    assert found(exact_below=10_000) == wanted
-    got = found(exact_below=0, block_rows=30)
-    assert got.keys() == wanted.keys()
-    assert sum(len(set(got[q]) & set(wanted[q])) for q in wanted) >= 0.9 * 5 * len(wanted)
-    assert nearest_neighbours(table.where("vec_id < 0"), queries).count() == 0
+def test_neighbours_of_few_vectors_are_all_of_them(spark):
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.standard_normal(4).tolist()) for i in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert found_neighbours(table, table) == dict(nearest(rows, 5))
+    assert nearest_neighbours(table.where("vec_id < 0"), table).count() == 0
     assert nearest_neighbours(table.where("vec_id < 3"), table.where("vec_id = 0")).count() == 2
 
 
