@@ -95,7 +95,7 @@ class Forest:
                 break
         return taken
 
-    def share_for(self, recall: float, sample: np.ndarray, k: int, asked: int = 200) -> float:
+    def share_for(self, recall: float, sample: np.ndarray, k: int, asked: int = 400) -> float:
         """The share of the vectors to read so that ``recall`` of the ``k`` nearest are among them.
 
         Measured with the first ``asked`` rows of the sample against all of it. In the whole table the nearest
@@ -142,7 +142,7 @@ def best_of(near: pd.DataFrame, asked: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.concat(found)
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.95, trees: int = 16,
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97, trees: int = 16,
                        id_col: str = "vec_id", vector_col: str = "embedding", sample_rows: int = 20_000) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` to each of ``queries`` by cosine: ``query_id``, ``rank``, ``vec_id``, ``score``.
 

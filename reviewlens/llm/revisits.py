@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import saved, without
+from reviewlens.llm.tables import saved
 
 #: Query parameters that only track where a visitor came from.
-TRACKING = r"(?:utm_[a-z]+|gclid|fbclid|ref)"
+TRACKING = r"(?:utm_[a-z]+|gclid|fbclid)"
 
 #: Header fields that a not-modified answer leaves as stored (RFC 9111, section 3.2).
 NOT_RENEWED = [
@@ -28,12 +28,13 @@ def canonical_url(url: Column) -> Column:
     """A key for a page whatever form its URL takes.
 
     Drops scheme, ``www.``, default ports, fragment, tracking parameters, index
-    file names, an ``.html`` ending and closing slashes; lower-cases the host; sorts parameters.
+    file names and closing slashes; lower-cases the host; sorts parameters. Whatever may name
+    another page stays, such as an ``.html`` ending.
     """
     bare = F.regexp_replace(F.regexp_replace(F.trim(url), r"#.*$", ""), r"(?i)^(?:https?:)?//", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(bare, r"^[^/?]*", 0)), r"^www\.|:(?:80|443)$", "")
     path = F.regexp_extract(bare, r"^[^/?]*([^?]*)", 1)
-    path = F.regexp_replace(path, r"(?i)(?:/index\.[a-z]+|\.html?)$|/+$", "")
+    path = F.regexp_replace(path, r"(?i)/+(?:index\.[a-z]+)?$", "")
     asked = F.filter(F.split(F.regexp_extract(bare, r"\?(.*)$", 1), "&"), lambda p: (p != "") & ~p.rlike(rf"(?i)^{TRACKING}(?:=|$)"))
     return F.concat(host, path, F.when(F.size(asked) > 0, F.concat(F.lit("?"), F.array_join(F.array_sort(asked), "&"))).otherwise(""))
 
@@ -68,13 +69,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``outcome`` is ``resolved``; ``unchecked`` if the two share no validator; ``changed`` if their
     validators or digests differ, and ``missing`` if no response is earlier or URL or time is null:
     these two keep their own headers and get no body. Of responses at one time the largest ``record_id``
-    counts. Ids of responses are unique; a revisit that is repeated comes out repeated.
+    counts. A response that is repeated counts once, and of different ones with one id, page and time that of the largest
+    digest and body. A revisit that is repeated comes out repeated. Other columns of ``records`` are left out.
 
     A page's records are cut by day. A day's latest response is carried to the page's next
     days in a small table, so the captures of a busy page are spread over its days.
     """
     headers = lowered(F.col("headers"))
-    known = records.select(*without(records, ["headers", "page", "day"]), headers.alias("headers"),
+    known = records.select("record_id", "kind", "url", "fetched_at", "digest", "body", headers.alias("headers"),
                            canonical_url(F.col("url")).alias("page"), F.to_date("fetched_at").alias("day"))
     responses, revisits = known.where("kind = 'response'"), known.where("kind = 'revisit'")
 
@@ -87,11 +89,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     carried = days.select("page", "day", F.max("last").over(earlier_days).alias("carried"))
     same_day = Window.partitionBy("page", "day").orderBy(F.unix_micros("fetched_at")).rangeBetween(Window.unboundedPreceding, -1)
     found = timed.withColumn("today", F.max("response").over(same_day)).where("kind = 'revisit'").join(carried, ["page", "day"])
-    links = saved(found.select("record_id", "page", "fetched_at", F.coalesce("today", "carried")["id"].alias("response_id")).distinct(), "revisit-links")
+    links = saved(found.select("record_id", "page", "fetched_at", F.coalesce("today", "carried").alias("found"))
+                  .select("record_id", "page", "fetched_at", F.col("found.id").alias("response_id"), F.col("found.at").alias("response_at")).distinct(), "revisit-links")
 
-    source = responses.select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"),
-                              F.col("digest").alias("stored_digest"), F.col("body").alias("stored_body"))
-    joined = revisits.drop("body").join(links, ["record_id", "page", "fetched_at"], "left").join(source, "response_id", "left")
+    one = F.max_by(F.struct(F.col("headers").alias("stored"), F.col("digest").alias("stored_digest"), F.col("body").alias("stored_body")), F.struct("digest", "body"))
+    place = [F.col("record_id").alias("response_id"), "page", F.col("fetched_at").alias("response_at")]
+    source = responses.where("page IS NOT NULL AND fetched_at IS NOT NULL").groupBy(*place).agg(one.alias("source")).select("response_id", "page", "response_at", "source.*")
+    joined = revisits.drop("body").join(links, ["record_id", "page", "fetched_at"], "left").join(source, ["response_id", "page", "response_at"], "left")
     agree = F.coalesce(F.when(F.col("digest") != F.col("stored_digest"), False), validators_agree(F.col("stored"), F.col("headers")),
                        F.when(F.col("digest") == F.col("stored_digest"), True))
     outcome = F.when(F.col("response_id").isNull(), "missing").when(agree, "resolved").when(~agree, "changed").otherwise("unchecked")

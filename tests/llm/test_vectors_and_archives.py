@@ -52,9 +52,12 @@ def test_neighbours_of_few_vectors_are_all_of_them(spark):
 
 
 def test_url_forms_of_a_page_agree(spark):
-    forms = ["http://www.Site.org:80/a/?b=2&a=1&utm_source=x#top", "https://site.org/a?a=1&b=2", "//site.org/a/index.html?b=2&a=1", " site.org/a.html?a=1&ref=z&b=2"]
+    forms = ["http://www.Site.org:80/a/?b=2&a=1&utm_source=x#top", "https://site.org/a?a=1&b=2", "//site.org/a/index.html?b=2&a=1", " site.org/a?a=1&gclid=z&b=2"]
     rows = spark.createDataFrame([(f,) for f in forms], "url string").select(canonical_url(F.col("url")))
     assert {r[0] for r in rows.collect()} == {"site.org/a?a=1&b=2"}
+    pages = ["s.org/a", "s.org/a.html", "s.org/a?ref=1", "s.org/a?ref=2", "s.org/A", "s.org/a/b", "s.org"]
+    rows = spark.createDataFrame([(p,) for p in pages], "url string").select(canonical_url(F.col("url")))
+    assert len({r[0] for r in rows.collect()}) == len(pages)
 
 
 def test_revisits_take_the_latest_earlier_response(spark):
@@ -75,3 +78,24 @@ def test_revisits_take_the_latest_earlier_response(spark):
         7: (2, "unchecked", "two"), 8: (None, "missing", None), 9: (None, "missing", None)}
     assert got[3].headers == {"etag": 'W/"x"', "age": "9", "content-length": "3"}
     assert resolve_revisits(table.where("record_id < 0")).count() == 0
+
+    # Repeated responses, and columns named like those that the join adds, change nothing.
+    odd = table.union(table.where("kind = 'response'")).withColumns({"response_id": F.lit(5), "stored": F.lit("x"), "page": F.lit(1)})
+    assert sorted(r.record_id for r in resolve_revisits(odd).collect()) == sorted(got)
+    assert {r.record_id: (r.response_id, r.body) for r in resolve_revisits(odd).collect()} == {i: (r.response_id, r.body) for i, r in got.items()}
+
+
+def latest_response(records, revisit):
+    earlier = [r for r in records if r[1] == "response" and r[2] == revisit[2] and r[3] < revisit[3]]
+    return max(earlier, key=lambda r: (r[3], r[0]), default=(None,))[0]
+
+
+def test_revisits_match_a_search_through_all_responses(spark):
+    draw = np.random.default_rng(8)
+    start = datetime(2024, 1, 1)
+    records = [(i, "response" if draw.random() < 0.4 else "revisit", f"s.org/{draw.integers(4)}",
+                start + timedelta(hours=int(draw.integers(200))), None, None, f"body {i}") for i in range(300)]
+    table = spark.createDataFrame(records, "record_id long, kind string, url string, fetched_at timestamp, digest string, headers map<string,string>, body string")
+    got = {r.record_id: (r.response_id, r.body) for r in resolve_revisits(table).collect()}
+    wanted = {r[0]: latest_response(records, r) for r in records if r[1] == "revisit"}
+    assert got == {i: (found, None if found is None else f"body {found}") for i, found in wanted.items()}
