@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import components
-from reviewlens.llm.tables import saved
+from reviewlens.llm.tables import few_texts_at_once, saved
 
 RUN = 5
 SKETCHES = 12
@@ -92,10 +92,12 @@ def sketch_keys(found: np.ndarray) -> np.ndarray:
     if not len(found):
         return np.zeros(0, dtype=np.int64)
     few = min(MINIMA, len(found))
-    drawn = found[None, :] * _SALTS[:, None]
-    drawn ^= drawn >> np.uint64(31)
-    drawn *= _MIX
-    least = np.sort(np.argpartition(drawn, few - 1, axis=1)[:, :few], axis=1)
+    least = np.empty((SKETCHES, few), dtype=np.int64)
+    for own, salt in zip(least, _SALTS):  # one by one, for a very long text has many runs
+        drawn = found * salt
+        drawn ^= drawn >> np.uint64(31)
+        drawn *= _MIX
+        own[:] = np.sort(np.argpartition(drawn, few - 1)[:few])
     sketch = np.arange(1, SKETCHES + 1, dtype=np.uint64)
     for column in found[least].T:
         sketch = mixed(sketch * _MIX + column)
@@ -225,7 +227,8 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     needed = saved(texts.join(members, "id", "left_semi"), "compared-texts")
     left = needed.select(F.col("id").alias("a"), F.col("text").alias("left"))
     right = needed.select(F.col("id").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(alike("left", "right")).select("a", "b")
+    with few_texts_at_once(texts.sparkSession):
+        return saved(pairs.join(left, "a").join(right, "b").where(alike("left", "right")).select("a", "b"), "linked-pairs")
 
 
 def hub_pairs(keyed: DataFrame, least: float) -> DataFrame:
@@ -283,8 +286,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"), *row)
     if row_col is None:
         texts = saved(texts.withColumn("id", F.monotonically_increasing_id()), "numbered-texts")
-    rows = saved(texts.select("id", "doc", F.xxhash64("text", F.length("text")).alias("h1"), F.md5("text").alias("h2"), sketched("text").alias("s"))
-                 .select("id", "doc", "h1", "h2", "s.*"), "text-sketches")
+    with few_texts_at_once(docs.sparkSession):
+        rows = saved(texts.select("id", "doc", F.xxhash64("text", F.length("text")).alias("h1"), F.md5("text").alias("h2"), sketched("text").alias("s"))
+                     .select("id", "doc", "h1", "h2", "s.*"), "text-sketches")
     same = saved(rows.groupBy("h1", "h2").agg(F.min("id").alias("id"), F.min(F.struct(F.isnull("doc"), "doc", "id")).alias("text")), "distinct-texts")
     keyed = rows.join(same.select("id"), "id", "left_semi").select("id", "n", "keys", "bits")
     texts = texts.select("id", "text")

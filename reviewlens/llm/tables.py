@@ -7,6 +7,8 @@ work, and any executor can read it again when another one is lost.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def few_texts_at_once(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Hand Python functions ``rows`` rows at a time in the jobs of this block.
+
+    The usual batch of 10,000 whole texts stands several times in the memory of an executor and its Python workers.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def numbered(df: DataFrame, name: str = "__row") -> DataFrame:
     """Add a number that tells every row from all others and stays the same whenever ``df`` is read.
 
