@@ -66,8 +66,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``carried`` are returned as well, be it the whole document: only documents at the end of a budget are shuffled.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    sized = docs.select(F.col(id_col).alias("__id"), F.col(source_col).alias("source"),
-                        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), F.length(text).alias("chars"), *carried)
+    # Unfolded from a list of one, or Spark would count the words again wherever a later filter or key needs the size.
+    counted = F.inline(F.array(F.struct(F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), F.length(text).alias("chars"))))
+    sized = docs.select(F.col(id_col).alias("__id"), F.col(source_col).alias("source"), counted, *carried)
     uniform = (F.pmod(F.xxhash64("__id", "size", F.lit(seed)), F.lit(1 << 52)) + 1) / float((1 << 52) + 1)
     key = -F.log(uniform) / quality(F.col("chars"), F.col("size"))
     keyed = sized.select("__id", "source", "size", key.alias("key"), F.floor(RANGES * (1 - F.exp(-key))).alias("range"), *carried)
