@@ -17,7 +17,7 @@ from reviewlens.llm.mixing import mix_sources
 from reviewlens.llm.near_dedup import near_duplicates
 from reviewlens.llm.packing import best_fit_packing
 from reviewlens.llm.queries import documents, tokenizer_file
-from reviewlens.llm.tables import numbered, saved
+from reviewlens.llm.tables import hand_over_few_texts, numbered, saved
 
 
 def recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,6 +25,7 @@ def recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If no document names a language there is none to learn, and every text with a letter stays.
     """
+    hand_over_few_texts(spark)
     model = fit_languages(docs)
     if not model.tree:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -59,6 +60,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of at most 2,048 tokens."""
+    hand_over_few_texts(spark)
     return best_fit_packing(docs, tokenizer_file("byte_bpe_50k.tiktoken"), 2048)
 
 
