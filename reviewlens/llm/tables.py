@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.session import checkpoint_root
+from reviewlens.session import checkpoint_root, saved
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -22,13 +22,6 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new Parquet table in the shared checkpoint folder and return it as read back."""
-    folder = new_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 @contextmanager
 def few_texts_at_once(spark: SparkSession, rows: int = 500) -> Iterator[None]:
     """Hand Python functions ``rows`` rows at a time in the jobs of this block.

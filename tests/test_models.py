@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.linalg import Vectors
 
+from reviewlens.operators.features import LiveTfidf
 from reviewlens.operators.models import baseline_chain, forest_chain, influential_terms, score, sentiment_chain, vector_lr_chain
 from reviewlens.operators.tuning import cross_validate
 from reviewlens.plans import jobs, queries
@@ -114,3 +117,21 @@ def test_training_rows_keep_only_zero_and_one(spark):
     df = spark.createDataFrame([("a", "1"), ("b", " 0"), ("c", "8"), ("d", "pos"), ("e", None), ("f", "1.0")],
                                "id string, label string")
     assert sorted(r["id"] for r in jobs.training_rows(df).collect()) == ["a", "b", "f"]
+
+
+def test_kept_buckets_are_those_that_tell_rows_apart(spark):
+    rows = [(Vectors.sparse(8, {0: 1.0, 2: 2.0, 5: 1.0}),), (Vectors.sparse(8, {0: 3.0, 5: 1.0}),), (Vectors.sparse(8, {0: 1.0}),)]
+    df = spark.createDataFrame(rows, ["raw_features"])
+    found = [r[0].toArray().tolist() for r in LiveTfidf().fit(df).transform(df).select("features").collect()]
+    assert found == [pytest.approx([2 * math.log(4 / 2), math.log(4 / 3)]), pytest.approx([0, math.log(4 / 3)]), [0, 0]]
+    assert LiveTfidf().fit(df.limit(1)).transform(df).first()["features"].size == 0
+
+
+def test_stages_that_learn_nothing_run_ahead_of_the_fits(spark):
+    chain = sentiment_chain([], tokenizers=("social", "whitespace"), ns=(1, 2), reg_params=(0.1, 0.01))
+    groups = chain.ahead()
+    assert [places for places, _ in groups] == [[0, 1], [2, 3], [4, 5], [6, 7]]
+    for places, ahead in groups:
+        assert all(isinstance(stage, Estimator) for stage in ahead.tail.getStages())
+        assert ahead.labels == [chain.labels[place] for place in places]
+        assert (ahead.prep[-2].getInputCol(), ahead.prep[-2].getN()) == (f"stemmed_{ahead.labels[0]['tokenizer']}", ahead.labels[0]["n"])
