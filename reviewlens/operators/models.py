@@ -37,6 +37,16 @@ from reviewlens.operators.stages import (
 )
 
 
+#: Training rows that one task of a forest reads: it keeps a number for every feature of a row, 200 MB for 5,000 features.
+FOREST_ROWS = 10_000
+
+
+def in_small_parts(rows: DataFrame, most: int = FOREST_ROWS) -> DataFrame:
+    """``rows`` in parts of about ``most`` rows; up to that many stay as they are."""
+    parts = -(-rows.count() // most)
+    return rows.repartition(parts) if parts > 1 else rows
+
+
 def fitted_candidates(train: DataFrame, tail: Pipeline, grid: list[dict]) -> Iterator[PipelineModel]:
     """``tail`` fitted with each candidate's parameters. Stages are fitted once for all candidates that agree up to them.
 
@@ -56,6 +66,8 @@ def fitted_candidates(train: DataFrame, tail: Pipeline, grid: list[dict]) -> Ite
                 after = data if stage is classifier else model.transform(data)
                 if len(settings) == len(before):
                     after = saved(after.select(classifier.getLabelCol(), classifier.getFeaturesCol()), "training-features")
+                    if isinstance(classifier, RandomForestClassifier):
+                        after = in_small_parts(after)
                 known[key] = model, after
             model, data = known[key]
             models.append(model)

@@ -10,7 +10,7 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.linalg import Vectors
 
 from reviewlens.operators.features import LiveTfidf
-from reviewlens.operators.models import baseline_chain, forest_chain, influential_terms, score, sentiment_chain, vector_lr_chain
+from reviewlens.operators.models import baseline_chain, forest_chain, in_small_parts, influential_terms, score, sentiment_chain, vector_lr_chain
 from reviewlens.operators.tuning import cross_validate
 from reviewlens.plans import jobs, queries
 
@@ -135,3 +135,9 @@ def test_stages_that_learn_nothing_run_ahead_of_the_fits(spark):
         assert all(isinstance(stage, Estimator) for stage in ahead.tail.getStages())
         assert ahead.labels == [chain.labels[place] for place in places]
         assert (ahead.prep[-2].getInputCol(), ahead.prep[-2].getN()) == (f"stemmed_{ahead.labels[0]['tokenizer']}", ahead.labels[0]["n"])
+
+
+def test_forests_read_rows_in_parts_of_bounded_size(spark):
+    parts = in_small_parts(spark.range(1000).coalesce(1), 100).rdd.glom().map(len).collect()
+    assert len(parts) == 10 and max(parts) <= 110
+    assert in_small_parts(spark.range(100).coalesce(1), 100).rdd.getNumPartitions() == 1
