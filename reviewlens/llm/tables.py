@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.session import checkpoint_root, saved
+from reviewlens.session import checkpoint_root, hand_over_few_texts, saved
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -37,18 +37,6 @@ def few_texts_at_once(spark: SparkSession, rows: int = 500) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def hand_over_few_texts(spark: SparkSession, rows: int = 500) -> None:
-    """Hand Python functions at most ``rows`` rows at a time from now on in this session.
-
-    For a step whose result is computed after it has returned, so that a block can't hold the setting. Python workers
-    are used again by later steps and keep the memory that their largest batch took.
-    """
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = int(spark.conf.get(setting))
-    if before <= 0 or before > rows:  # 0 and less: no limit
-        spark.conf.set(setting, rows)
-
-
 def numbered(df: DataFrame, name: str = "__row") -> DataFrame:
     """Add a number that tells every row from all others and stays the same whenever ``df`` is read.
 

@@ -37,7 +37,7 @@ from reviewlens.operators.splits import holdout_split as holdout_rows
 from reviewlens.operators.splits import sample_by_id
 from reviewlens.operators.tuning import candidate_report, cross_validate as tune, fold_report
 from reviewlens.plans import jobs, studies
-from reviewlens.session import epoch_seconds, new_output_path, output_root
+from reviewlens.session import epoch_seconds, hand_over_few_texts, new_output_path, output_root
 from reviewlens.sources import writers
 from reviewlens.sources.readers import read_table
 
@@ -290,6 +290,7 @@ def baseline_tokens(spark, folder):
 
 
 def _sentiment_tokens(df: DataFrame, words: list[str]) -> DataFrame:
+    hand_over_few_texts(df.sparkSession)
     tokens = T.mark_negation(T.tokenize_whitespace(T.strip_html(F.col("review"))))
     return df.select("id", stem(T.remove_stopwords(tokens, words), keep_case=True).alias("tokens"))
 

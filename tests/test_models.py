@@ -141,3 +141,17 @@ def test_forests_read_rows_in_parts_of_bounded_size(spark):
     parts = in_small_parts(spark.range(1000).coalesce(1), 100).rdd.glom().map(len).collect()
     assert len(parts) == 10 and max(parts) <= 110
     assert in_small_parts(spark.range(100).coalesce(1), 100).rdd.getNumPartitions() == 1
+
+
+@pytest.mark.parametrize("stem", [
+    lambda df: queries._sentiment_tokens(df, []),
+])
+def test_stemming_hands_over_few_texts_at_once(spark, stem):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, 10_000)
+        stem(spark.createDataFrame([("a", "good films", ["films"])], "id string, review string, tokens array<string>"))
+        assert int(spark.conf.get(setting)) <= 500
+    finally:
+        spark.conf.set(setting, before)
