@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import text as T
 from reviewlens.functions.porter import stem_tokens
+from reviewlens.session import hand_over_few_texts
 
 TOKENIZERS = {
     "basic": T.tokenize_basic,
@@ -122,6 +123,10 @@ class PorterStemmer(_ColumnStage):
     def _expression(self, col):
         return stem_tokens(col, keep_case=self.getOrDefault(self.keepCase))
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        hand_over_few_texts(dataset.sparkSession)
+        return super()._transform(dataset)
+
 
 class LexiconPolarizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Training-free labeller: 1.0 when the lexicon's positive mass beats the negative mass."""

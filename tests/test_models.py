@@ -11,6 +11,7 @@ from pyspark.ml.linalg import Vectors
 
 from reviewlens.operators.features import LiveTfidf
 from reviewlens.operators.models import baseline_chain, forest_chain, in_small_parts, influential_terms, score, sentiment_chain, vector_lr_chain
+from reviewlens.operators.stages import PorterStemmer
 from reviewlens.operators.tuning import cross_validate
 from reviewlens.plans import jobs, queries
 
@@ -144,6 +145,7 @@ def test_forests_read_rows_in_parts_of_bounded_size(spark):
 
 
 @pytest.mark.parametrize("stem", [
+    lambda df: PorterStemmer(inputCol="tokens", outputCol="stems").transform(df),
     lambda df: queries._sentiment_tokens(df, []),
 ])
 def test_stemming_hands_over_few_texts_at_once(spark, stem):
