@@ -11,7 +11,9 @@ vectors in clear groups, much for vectors that point everywhere.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -20,10 +22,11 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import saved
 
-#: Vectors that a leaf should hold, and the levels of a tree at most: deeper ones would split too few vectors of the sample.
-LEAF_ROWS, MOST_LEVELS = 100, 9
-#: Vectors and queries of a leaf that one group compares.
-BLOCK = {"near": 4096, "asked": 1024}
+#: Vectors that a leaf should hold, and the levels of a tree at most. Beyond these levels leaves grow with the table,
+#: not in number: a query reads a share of all leaves and gets rows from each, so their number must not grow.
+LEAF_ROWS, MOST_LEVELS = 100, 7
+#: Vectors that are compared at once, and queries of a leaf that one task holds while the leaf's vectors pass.
+NEAR_ROWS, ASKED_ROWS = 4096, 8192
 
 
 class Forest:
@@ -142,6 +145,22 @@ def best_of(near: pd.DataFrame, asked: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.concat(found)
 
 
+def best_of_leaf(pieces: Iterable[pd.DataFrame], k: int) -> pd.DataFrame:
+    """The ``k`` nearest vectors of a leaf to each of its queries. Queries come first, and few vectors are held at a time."""
+    asked, near, best = [], [], pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+
+    def compared() -> pd.DataFrame:
+        found = pd.concat([*([best] if len(best) else []), best_of(pd.concat(near), pd.concat(asked), k)]).drop_duplicates()
+        return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+
+    for rows in pieces:
+        asked.append(rows[rows["asked"]])
+        near.append(rows[~rows["asked"]])
+        if sum(map(len, near)) >= NEAR_ROWS:
+            best, near = compared(), []
+    return compared() if sum(map(len, near)) else best
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97, trees: int = 16,
                        id_col: str = "vec_id", vector_col: str = "embedding", sample_rows: int = 20_000) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` to each of ``queries`` by cosine: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -150,7 +169,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
     hold a null or non-finite component take no part, nor do those of another length than most.
     The trees are fitted on about ``sample_rows`` vectors, which also tell how many leaves a query must read to find
     ``recall`` of its neighbours; every vector is indexed. A query gets ``k`` rows unless there are fewer vectors.
-    Large leaves are compared in blocks, so no group grows with the table. Repeated rows count once, and of
+    The vectors of a leaf pass its queries, so no task holds a leaf, and a query gets ``k`` rows a leaf however large it is. Repeated rows count once, and of
     equal vectors only those of the ``k + 1`` smallest ids are compared: the others can't be among the nearest.
     """
     spark = vectors.sparkSession
@@ -175,8 +194,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
 
     indexed = saved(rows.withColumn("leaves", leaves("vector")), "indexed-vectors")
     placed = indexed.select("id", "vector", F.posexplode("leaves").alias("tree", "leaf"))
-    held = placed.groupBy("tree", "leaf").agg(F.count("*").alias("near"))
-    for tree, leaf, count in held.collect():  # trees x leaves rows at most
+    for tree, leaf, count in placed.groupBy("tree", "leaf").count().collect():  # trees x leaves rows at most
         forest.shares[tree, leaf] = count / total
     # The second share makes sure of k + 1 vectors even if all trees put the same ones into the leaves taken.
     share = max(forest.share_for(recall, sample, k), min(1.0, trees * (k + 1) / total))
@@ -187,23 +205,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
 
     sought = saved(asked.withColumn("cells", cells("vector")), "sought-cells")
     visits = sought.select("id", "vector", F.explode("cells").alias("cell")).select("id", "vector", "cell.*")
-    counts = held.join(visits.groupBy("tree", "leaf").agg(F.count("*").alias("asked")), ["tree", "leaf"])
-    blocks = F.broadcast(counts.select("tree", "leaf", *[F.ceil(F.col(side) / most).alias(side) for side, most in BLOCK.items()]))
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        """Deal the rows of a cell into the blocks of their side, and copy them to each block of the other side."""
-        every = F.explode(F.sequence(F.lit(1).cast("long"), F.col(other)))
-        return side.join(blocks, ["tree", "leaf"]).select(
-            "id", "vector", "tree", "leaf", (F.pmod(F.xxhash64("id"), F.col(own)) + 1).alias(f"{own}_block"), every.alias(f"{other}_block"))
-
-    def rank_cell(near: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if near.empty or asked.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return best_of(near, asked, k)
-
-    cell = ["tree", "leaf", "near_block", "asked_block"]
-    found = dealt(placed, "near", "asked").groupBy(*cell).cogroup(dealt(visits, "asked", "near").groupBy(*cell)).applyInPandas(
-        rank_cell, "query_id long, vec_id long, score double")
+    asked_of = visits.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / ASKED_ROWS).alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    sides = [rows.join(F.broadcast(asked_of), ["tree", "leaf"]).select("tree", "leaf", of.alias("block"), F.lit(is_asked).alias("asked"), "id", "vector")
+             for rows, of, is_asked in ((visits, block, True), (placed, every, False))]
+    cell = ["tree", "leaf", "block"]
+
+    def rank_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = (piece for batch in batches for piece in batch.groupby(cell, sort=False))
+        for _, of_cell in groupby(pieces, key=itemgetter(0)):
+            yield best_of_leaf((rows for _, rows in of_cell), k)
+
+    found = sides[0].union(sides[1]).repartition(*cell).sortWithinPartitions(*cell, F.desc("asked")).mapInPandas(
+        rank_cells, "query_id long, vec_id long, score double")
     best = found.distinct().groupBy("query_id").agg(
         F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("away"), "vec_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("at", "hit")).select(

@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from reviewlens.llm import neighbours
 from reviewlens.llm.neighbours import nearest_neighbours
 from reviewlens.llm.revisits import canonical_url, resolve_revisits
 
@@ -51,6 +53,26 @@ def test_neighbours_of_few_vectors_are_all_of_them(spark):
     assert nearest_neighbours(table.where("vec_id < 3"), table.where("vec_id = 0")).count() == 2
 
 
+def test_a_query_gets_rows_from_no_more_leaves_of_a_larger_table(spark, monkeypatch):
+    visited, taken = [], neighbours.Forest
+    monkeypatch.setattr(neighbours, "Forest", lambda sample, trees, levels: visited.append(levels) or taken(sample, trees, levels))
+    for n in (12_800, 38_400):
+        table = spark.range(n).select(F.col("id").alias("vec_id"), F.array(*[F.randn(seed) for seed in range(4)]).alias("embedding"))
+        neighbours.nearest_neighbours(table, table.where("vec_id = 0"), trees=2)
+    assert visited[0] == visited[1]
+
+
+def test_vectors_of_a_leaf_pass_its_queries_in_pieces(monkeypatch):
+    draw = np.random.default_rng(6)
+    rows = pd.DataFrame({"id": range(300), "vector": list(draw.standard_normal((300, 5)))})
+    both = pd.concat([rows[:20].assign(asked=True), rows.assign(asked=False)])
+    monkeypatch.setattr(neighbours, "NEAR_ROWS", 64)
+    found = neighbours.best_of_leaf((both[begin:begin + 30] for begin in range(0, len(both), 30)), 5)
+    wanted = dict(nearest(list(zip(rows["id"], rows["vector"])), 5))
+    assert len(found) == 20 * 5
+    assert {own: near["vec_id"].tolist() for own, near in found.groupby("query_id")} == {own: wanted[own] for own in range(20)}
+
+
 def test_url_forms_of_a_page_agree(spark):
     forms = ["http://www.Site.org:80/a/?b=2&a=1&utm_source=x#top", "https://site.org/a?a=1&b=2", "//site.org/a/index.html?b=2&a=1", " site.org/a?a=1&gclid=z&b=2"]
     rows = spark.createDataFrame([(f,) for f in forms], "url string").select(canonical_url(F.col("url")))
