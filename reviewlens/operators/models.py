@@ -12,17 +12,21 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from itertools import takewhile
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     LogisticRegression,
+    LogisticRegressionModel,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.param import Param
 from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +51,21 @@ def in_small_parts(rows: DataFrame, most: int = FOREST_ROWS) -> DataFrame:
     return rows.repartition(parts) if parts > 1 else rows
 
 
+def over_all_buckets(tfidf: PipelineModel, classifier: LogisticRegressionModel) -> list[Transformer]:
+    """Stages that score like ``tfidf`` and ``classifier`` without choosing each row's live buckets: others weigh 0.
+
+    The choice walks through all live buckets for every row, so scoring would slow down as the training table grows.
+    """
+    idf, *scaling, selector = tfidf.stages
+    weights = np.zeros(len(idf.docFreq))
+    weights[selector.selectedFeatures] = classifier.coefficients.toArray()
+    wide = LogisticRegressionModel(JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.classification.LogisticRegressionModel", classifier.uid, Vectors.dense(weights), classifier.intercept))
+    for param, value in classifier.extractParamMap().items():
+        wide.set(wide.getParam(param.name), value)
+    return [idf, *scaling, wide.setFeaturesCol(selector.getFeaturesCol())]
+
+
 def fitted_candidates(train: DataFrame, tail: Pipeline, grid: list[dict]) -> Iterator[PipelineModel]:
     """``tail`` fitted with each candidate's parameters. Stages are fitted once for all candidates that agree up to them.
 
@@ -71,6 +90,8 @@ def fitted_candidates(train: DataFrame, tail: Pipeline, grid: list[dict]) -> Ite
                 known[key] = model, after
             model, data = known[key]
             models.append(model)
+        if before and isinstance(before[-1], LiveTfidf) and isinstance(models[-1], LogisticRegressionModel):
+            models[-2:] = over_all_buckets(*models[-2:])
         yield PipelineModel(stages=models)
 
 

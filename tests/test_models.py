@@ -157,3 +157,14 @@ def test_stemming_hands_over_few_texts_at_once(spark, stem):
         assert int(spark.conf.get(setting)) <= 500
     finally:
         spark.conf.set(setting, before)
+
+
+def test_scoring_does_not_choose_live_buckets_again(spark):
+    rows = spark.createDataFrame([(float(i % 2), ["good" if i % 3 else "bad", f"w{i % 7}"]) for i in range(40)], "label double, words array<string>")
+    chain = baseline_chain(num_features=(64,), reg_params=(0.1,))
+    hashing, tfidf, regression = chain.tail.getStages()
+    chosen = tfidf.fit(hashing.transform(rows)).transform(hashing.transform(rows))
+    wanted = [r[0] for r in regression.fit(chosen).transform(chosen).select("probability").collect()]
+    model = chain.fit_tail(rows)
+    assert [r[0] for r in model.transform(rows).select("probability").collect()] == wanted
+    assert len(model.stages[-1].coefficients) == 64
