@@ -10,7 +10,7 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.linalg import Vectors
 
 from reviewlens.operators.features import LiveTfidf
-from reviewlens.operators.models import baseline_chain, forest_chain, in_small_parts, influential_terms, score, sentiment_chain, vector_lr_chain
+from reviewlens.operators.models import baseline_chain, forest_chain, in_small_parts, influential_terms, over_all_buckets, score, sentiment_chain, vector_lr_chain
 from reviewlens.operators.stages import PorterStemmer
 from reviewlens.operators.tuning import cross_validate
 from reviewlens.plans import jobs, queries
@@ -163,8 +163,10 @@ def test_scoring_does_not_choose_live_buckets_again(spark):
     rows = spark.createDataFrame([(float(i % 2), ["good" if i % 3 else "bad", f"w{i % 7}"]) for i in range(40)], "label double, words array<string>")
     chain = baseline_chain(num_features=(64,), reg_params=(0.1,))
     hashing, tfidf, regression = chain.tail.getStages()
-    chosen = tfidf.fit(hashing.transform(rows)).transform(hashing.transform(rows))
-    wanted = [r[0] for r in regression.fit(chosen).transform(chosen).select("probability").collect()]
-    model = chain.fit_tail(rows)
-    assert [r[0] for r in model.transform(rows).select("probability").collect()] == wanted
-    assert len(model.stages[-1].coefficients) == 64
+    hashed = hashing.transform(rows)
+    choice = tfidf.fit(hashed)
+    fitted = regression.fit(choice.transform(hashed))
+    wanted = [r[0] for r in fitted.transform(choice.transform(hashed)).select("probability").collect()]
+    whole = PipelineModel(stages=over_all_buckets(choice, fitted))
+    assert [r[0] for r in whole.transform(hashed).select("probability").collect()] == wanted
+    assert len(chain.fit_tail(rows).stages[-1].coefficients) == 64
