@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 
 from reviewlens.operators.features import LiveTfidf
 from reviewlens.operators.models import baseline_chain, forest_chain, in_small_parts, influential_terms, over_all_buckets, score, sentiment_chain, vector_lr_chain
+from reviewlens.operators.perceptron import Perceptron, loss_and_gradient, row_blocks
 from reviewlens.operators.stages import PorterStemmer
 from reviewlens.operators.tuning import cross_validate
 from reviewlens.plans import jobs, queries
@@ -109,6 +112,31 @@ def test_mlp_predicts_every_row(spark, sf0001):
     assert {r["prediction"] for r in rows} <= {0.0, 1.0, None}
 
 
+def test_perceptron_learns_what_no_single_layer_can(spark):
+    # Class 1 where exactly one of the two features is 1.
+    rows = [(Vectors.dense(a, b), float(a != b)) for a in (0, 1) for b in (0, 1)] * 10
+    df = spark.createDataFrame(rows, ["features", "label"])
+    model = Perceptron(layers=[2, 6, 2], maxIter=200).fit(df)
+    scored = model.transform(df).select("label", "prediction", "probability").collect()
+    assert all(r["label"] == r["prediction"] for r in scored)
+    x, y = np.array([r[0].toArray() for r in rows]), np.array([int(r[1]) for r in rows])
+    weights = np.random.default_rng(1).normal(size=len(model.weights))
+    found = loss_and_gradient(weights, [2, 6, 2], x, y)
+    for place in range(len(weights)):
+        moved = [loss_and_gradient(weights + step * (np.arange(len(weights)) == place), [2, 6, 2], x, y)[0] for step in (-1e-5, 1e-5)]
+        assert found[place + 1] == pytest.approx((moved[1] - moved[0]) / 2e-5, abs=1e-5)
+    loss = loss_and_gradient(model.weights.toArray(), [2, 6, 2], x, y)[0]
+    assert loss == pytest.approx(-sum(math.log(r["probability"][int(r["label"])]) for r in scored), rel=1e-6, abs=1e-9)
+
+
+def test_perceptron_rows_are_dealt_over_the_cores(spark):
+    df = spark.range(20_000).coalesce(1).selectExpr("array(double(id), 1D) AS x", "double(id % 2) AS label")
+    df = df.select(array_to_vector("x").alias("features"), "label")
+    sizes = row_blocks(df, "features", "label", 20_000).mapPartitions(lambda part: [sum(len(y) for _, y in part)]).collect()
+    assert sum(sizes) == 20_000 and len(sizes) == min(4, spark.sparkContext.defaultParallelism)
+    assert max(sizes) <= 1.1 * 20_000 / len(sizes)
+
+
 def test_unknown_algorithm_fails_before_reading(spark):
     with pytest.raises(ValueError):
         jobs.train_and_predict_files(spark, "/nonexistent/a", "/nonexistent/b", "/x", "/y", algorithm="forest")
