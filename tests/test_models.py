@@ -7,7 +7,9 @@ import os
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 
@@ -198,3 +200,28 @@ def test_scoring_does_not_choose_live_buckets_again(spark):
     whole = PipelineModel(stages=over_all_buckets(choice, fitted))
     assert [r[0] for r in whole.transform(hashed).select("probability").collect()] == wanted
     assert len(chain.fit_tail(rows).stages[-1].coefficients) == 64
+
+
+def test_gradients_over_many_features_stay_off_the_driver(spark, monkeypatch):
+    # Made-up rows: hardly any word is in two of them, so there are more live buckets than the driver takes gradients of.
+    rows = spark.createDataFrame(
+        [(float(i % 2), ["good" if i % 3 else "bad", *(f"w{i * 190 + j}" for j in range(200))]) for i in range(240)], "label double, stemmed_social array<string>")
+    (_, chain), = sentiment_chain([]).ahead()
+    counted = chain.prep[-1].transform(chain.prep[-2].transform(rows))
+    tfidf, regression = chain.tail.getStages()
+    features = tfidf.fit(counted).transform(counted)
+    width = features.first()["live_features"].size
+    assert width > 1 << 15
+    sent, collect = [], RDD.collect
+
+    def noted(rdd):
+        found = collect(rdd)
+        sent.append(sum(np.size(value) for row in found for value in (row if isinstance(row, tuple) else [row])))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", noted)
+    fitted = regression.fit(features)
+    assert len(sent) > 3 and sum(sent) < 2 * width
+    wanted = LogisticRegression(featuresCol="live_features", regParam=0.1).fit(features)
+    a, b = ([row[0][1] for row in model.transform(features).select("probability").collect()] for model in (fitted, wanted))
+    assert a == pytest.approx(b, abs=1e-4)
